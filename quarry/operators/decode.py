@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.functions.json_fields import is_json_object, iso_utc_timestamp, json_field, parse_json
@@ -54,7 +54,9 @@ SHOP_EVENT_COLUMNS = [name for name, _, _ in SHOP_EVENT_FIELDS]
 TICK_COLUMNS = [name for name, _, _ in TICK_FIELDS]
 
 
-def decode_json_text(df: DataFrame, text_col: str, fields: list[tuple[str, str, str]]) -> DataFrame:
+def decode_json_text(
+    df: DataFrame, text_col: str, fields: list[tuple[str, str, str]], observation: Observation | None = None
+) -> DataFrame:
     """Add the typed ``fields``, ``event_time`` and ``is_corrupt`` decoded from
     the JSON text column ``text_col``; other columns pass through.
 
@@ -74,25 +76,31 @@ def decode_json_text(df: DataFrame, text_col: str, fields: list[tuple[str, str,
     names = [name for name, _, _ in fields]
     out = out.select(*keep, *names, "event_time", "is_corrupt")
     return out.observe(
-        f"decoded_{uuid.uuid4().hex[:8]}",
+        observation if observation is not None else f"decoded_{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("is_corrupt")).alias("corrupt"),
     )
 
 
-def decode_events(topic_df: DataFrame, fields: list[tuple[str, str, str]], with_key: bool = True) -> DataFrame:
+def decode_events(
+    topic_df: DataFrame,
+    fields: list[tuple[str, str, str]],
+    with_key: bool = True,
+    observation: Observation | None = None,
+) -> DataFrame:
     """Decode an envelope DataFrame (``key, value, partition, offset, timestamp``)."""
     base = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("record_time")]
     if with_key:
         base.append(F.col("key").cast("string").alias("msg_key"))
     staged = topic_df.select(*base, F.col("value").cast("string").alias("__text"))
-    return decode_json_text(staged, "__text", fields)
+    return decode_json_text(staged, "__text", fields, observation)
 
 
-def decode_shop_events(topic_df: DataFrame) -> DataFrame:
+def decode_shop_events(topic_df: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Shop topic messages -> ``partition, offset, record_time, msg_key``, the 16
-    event fields, ``event_time`` and ``is_corrupt``."""
-    return decode_events(topic_df, SHOP_EVENT_FIELDS, with_key=True)
+    event fields, ``event_time`` and ``is_corrupt``. An ``Observation``, if
+    given, receives the ``messages`` and ``corrupt`` counts of the run."""
+    return decode_events(topic_df, SHOP_EVENT_FIELDS, with_key=True, observation=observation)
 
 
 def decode_ticks(topic_df: DataFrame) -> DataFrame:

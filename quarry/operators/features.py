@@ -76,11 +76,18 @@ def _event_type_counts() -> FeatureGroup:
     return FeatureGroup(aggs, outputs)
 
 
-def _distinct_counts() -> FeatureGroup:
-    aggs = [
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("product_category").alias("unique_categories"),
-    ]
+def _distinct_counts(distinct: str = "exact") -> FeatureGroup:
+    if distinct == "set":
+        # Streams reject count(distinct); the size of the value set is exact.
+        aggs = [
+            F.size(F.collect_set("product_id")).cast("bigint").alias("unique_products"),
+            F.size(F.collect_set("product_category")).cast("bigint").alias("unique_categories"),
+        ]
+    else:
+        aggs = [
+            F.count_distinct("product_id").alias("unique_products"),
+            F.count_distinct("product_category").alias("unique_categories"),
+        ]
     return FeatureGroup(aggs, [F.col("unique_products"), F.col("unique_categories")])
 
 
@@ -240,12 +247,15 @@ def primary_attributes(events: DataFrame, keys: list[str] | None = None) -> Data
     return aggregate_groups(events, keys or ["user_id"], [_primary_attributes()])
 
 
-def user_features(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The 29-column purchase feature table (key columns first), one aggregate."""
+def user_features(events: DataFrame, keys: list[str] | None = None, distinct: str = "exact") -> DataFrame:
+    """The 29-column purchase feature table (key columns first), one aggregate.
+
+    ``distinct="set"`` counts distinct values as the size of their set, the
+    form a streaming aggregate accepts."""
     keys = keys or ["user_id"]
     groups = [
         _event_type_counts(),
-        _distinct_counts(),
+        _distinct_counts(distinct),
         _numeric_profile(),
         _discount_profile(),
         _member_majority(),

@@ -62,10 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     fallback on purpose: a machine-local folder would not survive the loss of
     an executor, so the caller (or the cluster config) must name one.
     """
-    jsc = spark.sparkContext._jsc
-    found = jsc.sc().getCheckpointDir()
-    if found.isDefined():
-        return str(found.get())
+    found = spark.sparkContext.getCheckpointDir()
+    if found:
+        return str(found)
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
