@@ -168,3 +168,55 @@ def admission_summary(decisions: DataFrame, keys: list[str] | None = None, max_r
         "denied",
         (F.col("allowed") / F.lit(float(max_requests))).alias("quota_used"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over ``api_requests`` (client keys, 5 per 10 seconds).
+# ---------------------------------------------------------------------------
+
+_DISTINCT_REQUESTS_SQL = """
+SELECT DISTINCT request_id, client_id, ts, CAST(floor(epoch(ts)) AS BIGINT) AS t FROM api_requests
+"""
+
+FIXED_WINDOW_ADMIT_SQL = f"""
+WITH r AS ({_DISTINCT_REQUESTS_SQL})
+SELECT request_id, client_id, ts, to_timestamp(t - t % 10) AS window_start, to_timestamp(t - t % 10 + 10) AS window_end,
+       row_number() OVER (PARTITION BY client_id, t - t % 10 ORDER BY ts, request_id) <= 5 AS allowed
+FROM r
+"""
+
+ADMISSION_SUMMARY_SQL = f"""
+SELECT client_id, window_start, max(window_end) AS window_end,
+       count(*) FILTER (WHERE allowed) AS allowed, count(*) FILTER (WHERE NOT allowed) AS denied,
+       count(*) FILTER (WHERE allowed) / 5.0 AS quota_used
+FROM ({FIXED_WINDOW_ADMIT_SQL}) d GROUP BY client_id, window_start
+"""
+
+
+def _inclusive_fold_sql(partition: str, max_requests: int = 5, size: int = 10) -> str:
+    """The coded rolling rule as a sequential fold (recursive CTE) per key."""
+    key_eq = "r.k IS NOT DISTINCT FROM f.k"
+    return f"""
+WITH RECURSIVE r AS (
+  SELECT request_id, client_id, ts, t, {partition} AS k,
+         row_number() OVER (PARTITION BY {partition} ORDER BY ts, request_id) AS rn
+  FROM ({_DISTINCT_REQUESTS_SQL}) q),
+fold AS (
+  SELECT k, rn, request_id, t - t % {size} AS ws, t - t % {size} + {size} AS we, 1 AS cnt, true AS allowed
+  FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.k, r.rn, r.request_id,
+         CASE WHEN r.t > f.we THEN r.t - r.t % {size} ELSE f.ws END,
+         CASE WHEN r.t > f.we THEN r.t - r.t % {size} + {size} ELSE f.we END,
+         CASE WHEN r.t > f.we THEN 1 WHEN f.cnt >= {max_requests} THEN f.cnt ELSE f.cnt + 1 END,
+         CASE WHEN r.t > f.we THEN true WHEN f.cnt >= {max_requests} THEN false ELSE true END
+  FROM fold f JOIN r ON {key_eq} AND r.rn = f.rn + 1)
+SELECT r.request_id, r.client_id, r.ts, to_timestamp(f.ws) AS window_start, to_timestamp(f.we) AS window_end, f.allowed
+FROM fold f JOIN r ON r.request_id = f.request_id
+"""
+
+
+FIXED_WINDOW_ADMIT_INCLUSIVE_SQL = _inclusive_fold_sql("client_id")
+REQUEST_ADMISSION_JOB_SQL = (
+    "SELECT request_id, ts, window_start, window_end, allowed FROM (" + _inclusive_fold_sql("0") + ") g"
+)

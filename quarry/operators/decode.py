@@ -128,7 +128,7 @@ def _duckdb_field(name: str, kind: str, spark_type: str) -> str:
     )
 
 
-def _duckdb_decode_sql(table: str, fields: list[tuple[str, str, str]], with_key: bool) -> str:
+def _duckdb_decode_sql(table: str, fields: list[tuple[str, str, str]], with_key: bool, where: str = "") -> str:
     key = ", CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS msg_key" if with_key else ""
     key_out = ", msg_key" if with_key else ""
     cols = ",\n       ".join(_duckdb_field(n, k, t) for n, k, t in fields)
@@ -145,7 +145,7 @@ FROM (
          CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
                    AND left(trim(txt, E' \\t\\n\\r'), 1) = '{{' AND right(trim(txt, E' \\t\\n\\r'), 1) = '}}'
               THEN txt END AS doc
-  FROM (SELECT partition, "offset", "timestamp" AS record_time{key}, decode(value) AS txt FROM {table}) raw
+  FROM (SELECT partition, "offset", "timestamp" AS record_time{key}, decode(value) AS txt FROM {table} {where}) raw
 ) parsed
 """
 
@@ -155,3 +155,10 @@ SHOP_EVENT_DECODE_SQL = _duckdb_decode_sql("shop_topic", SHOP_EVENT_FIELDS, with
 
 # DuckDB statement of the tick decode over the ``tick_topic`` envelope table.
 TICK_DECODE_SQL = _duckdb_decode_sql("tick_topic", TICK_FIELDS, with_key=False)
+
+# DuckDB statement of the JSON-line reader over the non-empty shop values.
+READ_EVENT_FILES_SQL = (
+    "SELECT " + ", ".join(f'"{n}"' for n in SHOP_EVENT_COLUMNS) + ", is_corrupt FROM ("
+    + _duckdb_decode_sql("shop_topic", SHOP_EVENT_FIELDS, True, "WHERE value IS NOT NULL AND decode(value) <> ''")
+    + ") d"
+)

@@ -3,9 +3,10 @@ per-class report and comparable run rows.
 
 Every metric is derived from a handful of counts taken in one aggregate, so a
 table of any size is scanned once. ROC AUC is exact: scores are grouped,
-range-partitioned, and the negatives ranked below each score come from prefix
-sums over the (small) per-partition totals plus a window inside each
-partition - never from a window over the whole table in one task.
+cut into ordered buckets at quantile bounds, and the negatives ranked below
+each score come from prefix sums over the (small) per-bucket totals plus a
+window inside each bucket - never from a window over the whole table in one
+task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from quarry.functions.running import bucket_of, quantile_bounds
+
 CLASS_NAMES = {0: "No Purchase", 1: "Purchase"}
 
 
@@ -58,9 +61,10 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
     spark = scored.sparkSession
     parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_score = scored.filter(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(
-        F.col(score).alias("s")
+        F.col(score).cast("double").alias("s")
     ).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    ranged = per_score.repartitionByRange(max(parts, 1), "s").withColumn("bucket", F.spark_partition_id())
+    bounds = quantile_bounds(per_score, "s", max(parts, 1))
+    ranged = per_score.withColumn("bucket", bucket_of(F.col("s"), bounds))
     totals = ranged.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
     prefix = totals.select(
         "bucket",

@@ -369,3 +369,20 @@ USER_WEEK_FEATURES_SQL = _with_decoded(
         ["user_id", "week_start"],
     )
 )
+
+
+def _feature_subset_sql(cols: list[str]) -> str:
+    return f"SELECT user_id, {', '.join(cols)} FROM ({USER_FEATURES_SQL}) f"
+
+
+EVENT_TYPE_COUNTS_SQL = _feature_subset_sql(["total_events"] + [f"{t}_count" for t in EVENT_TYPES])
+DISTINCT_COUNTS_SQL = _feature_subset_sql(["unique_products", "unique_categories"])
+NUMERIC_PROFILE_SQL = _feature_subset_sql(
+    ["avg_product_price", "max_product_price", "avg_page_duration_sec", "total_page_duration_sec",
+     "avg_quantity", "max_cart_total", "avg_cart_total"]
+)
+DISCOUNT_PROFILE_SQL = _feature_subset_sql(["has_discount", "max_discount_pct"])
+MEMBER_MAJORITY_FLAG_SQL = _feature_subset_sql(["is_member"])
+FUNNEL_RATIOS_SQL = _feature_subset_sql(["add_to_cart_ratio", "search_to_cart_ratio"])
+PURCHASE_LABEL_SQL = _feature_subset_sql(["purchase_count", "did_purchase"])
+PRIMARY_ATTRIBUTES_SQL = _feature_subset_sql([out for _, out in PRIMARY_ATTRIBUTES])

@@ -316,3 +316,37 @@ def score_requests(requests: DataFrame, versions: DataFrame, fitted: GBTClassifi
         F.when(ok, F.col("prediction")).alias("prediction"),
         F.when(ok, F.col("probability")).alias("probability"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements.
+# ---------------------------------------------------------------------------
+
+RESOLVE_MODEL_VERSION_SQL = """
+SELECT name, CAST(v AS INTEGER) AS version, run_id, source FROM (
+  SELECT *, TRY_CAST(version AS HUGEINT) AS v,
+         row_number() OVER (PARTITION BY name ORDER BY TRY_CAST(version AS HUGEINT) DESC) AS rn
+  FROM model_registry WHERE status = 'READY' AND TRY_CAST(version AS HUGEINT) IS NOT NULL) r
+WHERE rn = 1
+"""
+
+
+def _model_sql():
+    from quarry.operators.features import USER_FEATURES_SQL
+
+    cats = " UNION ALL ".join(
+        f"SELECT {i} AS ci, '{c}' AS source_column, {c} AS value FROM f" for i, c in enumerate(CATEGORY_COLUMNS)
+    )
+    vocab = f"""
+WITH f AS ({USER_FEATURES_SQL}),
+v AS (SELECT DISTINCT ci, source_column, value FROM ({cats}) u WHERE value IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY ci ORDER BY value) AS r FROM v)
+SELECT CAST({len(NUMERIC_INPUTS)} + row_number() OVER (ORDER BY ci, value) AS INTEGER) AS position,
+       source_column || '_' || value AS feature, source_column, value
+FROM k WHERE r > 1
+"""
+    inputs = f"SELECT {', '.join(NUMERIC_INPUTS + CATEGORY_COLUMNS + [LABEL])} FROM ({USER_FEATURES_SQL}) f"
+    return vocab, inputs
+
+
+ONE_HOT_VOCABULARY_SQL, SELECT_MODEL_INPUTS_SQL = _model_sql()

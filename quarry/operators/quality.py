@@ -193,3 +193,96 @@ def shares_from_profile(prof: DataFrame, share_fields: list[str]) -> DataFrame:
         )
         parts = part if parts is None else parts.unionByName(part)
     return value_shares_from_counts(parts)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the decoded topics.
+# ---------------------------------------------------------------------------
+
+def _in(col: str, values) -> str:
+    items = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+    return f'"{col}" IN ({items})'
+
+
+_SHOP_RULES_SQL = [
+    ("timestamp_format", "contains(\"timestamp\", 'T') AND suffix(\"timestamp\", 'Z')"),
+    ("event_id_prefix", "starts_with(event_id, 'evt_')"),
+    ("user_id_prefix", "starts_with(user_id, 'user_')"),
+    ("product_id_prefix", "starts_with(product_id, 'prod_')"),
+    ("event_type_domain", _in("event_type", SHOP_DOMAINS["event_type"])),
+    ("product_category_domain", _in("product_category", SHOP_DOMAINS["product_category"])),
+    ("device_domain", _in("device", SHOP_DOMAINS["device"])),
+    ("os_domain", _in("os", SHOP_DOMAINS["os"])),
+    ("browser_domain", _in("browser", SHOP_DOMAINS["browser"])),
+    ("referral_source_domain", _in("referral_source", SHOP_DOMAINS["referral_source"])),
+    ("discount_pct_domain", _in("discount_pct", SHOP_DISCOUNTS)),
+    ("product_price_range", "product_price BETWEEN 4.99 AND 1299.99"),
+    ("quantity_range", "quantity BETWEEN 1 AND 5"),
+    ("page_duration_sec_range", "page_duration_sec BETWEEN 3 AND 600"),
+    ("cart_total_range", "cart_total BETWEEN 0 AND 2499.99"),
+    ("is_member_boolean", "is_member IS NOT NULL"),
+]
+
+_TICK_RULES_SQL = [
+    ("timestamp_format", "contains(\"timestamp\", 'T') AND suffix(\"timestamp\", 'Z')"),
+    ("symbol_value", "symbol = 'XAU/USD'"),
+    ("price_range", "price BETWEEN 1825 AND 2494"),
+    ("bid_price_ask", "bid < price AND price < ask"),
+    ("spread_range", "round(CAST(ask - bid AS DECIMAL(28,6)), 2) BETWEEN 0.60 AND 2.60"),
+    ("volume_positive", "volume > 0"),
+    ("change_pct_range", "change_pct BETWEEN -1.85 AND 1.85"),
+    ("market_domain", _in("market", TICK_MARKETS)),
+    ("currency_value", "currency = 'USD'"),
+    ("trade_type_domain", _in("trade_type", TICK_TRADE_TYPES)),
+]
+
+
+def _rules_sql(decoded_sql: str, rules) -> str:
+    counts = ",\n  ".join(
+        f"count(*) FILTER (WHERE NOT coalesce({test}, false)) AS v{i}" for i, (_, test) in enumerate(rules)
+    )
+    rows = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS rule, CAST(n AS BIGINT) AS checked, CAST(v{i} AS BIGINT) AS violations, v{i} = 0 AS passed FROM c"
+        for i, (name, _) in enumerate(rules)
+    )
+    return f"WITH d AS ({decoded_sql}),\nc AS (SELECT count(*) AS n,\n  {counts}\nFROM d)\n{rows}"
+
+
+def _shares_sql(decoded_sql: str, fields: list[str]) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{f}' AS field, CAST(\"{f}\" AS VARCHAR) AS value, count(*) AS count FROM d GROUP BY 2" for f in fields
+    )
+    return f"""WITH d AS ({decoded_sql}), c AS ({parts})
+SELECT field, value, CAST(count AS BIGINT) AS count, count * 100.0 / sum(count) OVER (PARTITION BY field) AS pct,
+       CAST(row_number() OVER (PARTITION BY field ORDER BY count DESC, value ASC NULLS LAST) AS INTEGER) AS rank
+FROM c"""
+
+
+def _quality_sql():
+    from quarry.operators.decode import SHOP_EVENT_DECODE_SQL, TICK_DECODE_SQL
+
+    shop = _rules_sql(SHOP_EVENT_DECODE_SQL, _SHOP_RULES_SQL)
+    ticks = _rules_sql(TICK_DECODE_SQL, _TICK_RULES_SQL)
+    verdict = f"""
+SELECT 'shop' AS dataset, CAST(count(*) AS INTEGER) AS rules, CAST(count(*) FILTER (WHERE NOT passed) AS INTEGER) AS failed_rules,
+       count(*) FILTER (WHERE NOT passed) = 0 AS passed FROM ({shop}) s
+UNION ALL
+SELECT 'ticks', CAST(count(*) AS INTEGER), CAST(count(*) FILTER (WHERE NOT passed) AS INTEGER),
+       count(*) FILTER (WHERE NOT passed) = 0 FROM ({ticks}) t
+"""
+    return (
+        shop,
+        ticks,
+        verdict,
+        _shares_sql(SHOP_EVENT_DECODE_SQL, SHOP_SHARE_FIELDS),
+        _shares_sql(TICK_DECODE_SQL, TICK_SHARE_FIELDS),
+    )
+
+
+(
+    VALIDATE_SHOP_EVENTS_SQL,
+    VALIDATE_TICKS_SQL,
+    VALIDATION_VERDICT_SQL,
+    SHOP_CATEGORY_DISTRIBUTION_SQL,
+    TICK_CATEGORY_DISTRIBUTION_SQL,
+) = _quality_sql()

@@ -73,3 +73,34 @@ def throughput_report(partials: DataFrame, latest_name: str) -> DataFrame:
 def batch_throughput(decoded: DataFrame, latest_col: str, latest_name: str) -> DataFrame:
     """The same report computed in one batch pass (the stream's final result)."""
     return throughput_report(partial_throughput(decoded, latest_col), latest_name)
+
+
+def _throughput_sql(decoded_sql: str, latest_col: str, latest_name: str) -> str:
+    return f"""
+WITH d AS ({decoded_sql}),
+w AS (SELECT *, to_timestamp(((epoch_us(record_time) // 5000000) * 5)::DOUBLE) AS window_start FROM d),
+l AS (SELECT window_start, {latest_col} AS latest FROM (
+        SELECT window_start, {latest_col},
+               row_number() OVER (PARTITION BY window_start ORDER BY record_time DESC, partition DESC, "offset" DESC) AS rn
+        FROM w) x WHERE rn = 1),
+c AS (SELECT window_start, count(*) AS messages FROM w GROUP BY window_start),
+first AS (SELECT min(record_time) AS t0 FROM d)
+SELECT c.window_start, c.window_start + INTERVAL 5 SECOND AS window_end, CAST(c.messages AS BIGINT) AS messages,
+       CAST(sum(c.messages) OVER (ORDER BY c.window_start) AS BIGINT) AS cumulative,
+       sum(c.messages) OVER (ORDER BY c.window_start)
+         / ((epoch_us(c.window_start + INTERVAL 5 SECOND) - epoch_us(first.t0)) / 1e6) AS rate_per_sec,
+       l.latest AS {latest_name}
+FROM c JOIN l USING (window_start) CROSS JOIN first
+"""
+
+
+def _sql():
+    from quarry.operators.decode import SHOP_EVENT_DECODE_SQL, TICK_DECODE_SQL
+
+    return (
+        _throughput_sql(SHOP_EVENT_DECODE_SQL, "event_id", "latest_event_id"),
+        _throughput_sql(TICK_DECODE_SQL, "price", "latest_price"),
+    )
+
+
+STREAM_THROUGHPUT_SQL, TICK_STREAM_THROUGHPUT_SQL = _sql()
