@@ -13,9 +13,10 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from quarry.functions.stats import student_t_two_sided_p, student_t_two_sided_p_sql
-from quarry.operators.returns import BENCHMARK, HORIZONS, period_recency
+from quarry.operators.returns import BENCHMARK, HORIZONS
 
 RISK_FREE = 0.0001
 WINDOW = 12
@@ -23,11 +24,18 @@ WINDOW = 12
 
 def benchmark_window(panel: DataFrame, benchmark: str = BENCHMARK, depth: int = max(HORIZONS)) -> DataFrame:
     """Panel rows of the ``depth`` latest periods with ``recency`` and the
-    benchmark's return ``b`` of the same period."""
-    recency = period_recency(panel).filter(F.col("recency") <= depth)
-    rows = panel.join(F.broadcast(recency), "period")
-    bench = rows.filter(F.col("symbol") == F.lit(benchmark)).select("period", F.col("ret").alias("b"))
-    return rows.join(F.broadcast(bench), "period", "left")
+    benchmark's return ``b`` of the same period.
+
+    One aggregate per period (combined map-side, so it shuffles a row per
+    period and task) yields both the period list and the benchmark return;
+    its ``depth`` latest rows are numbered and broadcast back to the panel, so
+    the panel is read twice through the same plan instead of once per branch.
+    """
+    per_period = panel.groupBy("period").agg(
+        F.max(F.when(F.col("symbol") == F.lit(benchmark), F.col("ret"))).alias("b")
+    )
+    recency = per_period.withColumn("recency", F.row_number().over(Window.orderBy(F.col("period").desc())))
+    return panel.join(F.broadcast(recency.filter(F.col("recency") <= depth)), "period")
 
 
 def _in_window(col: Column, n: int) -> Column:
