@@ -73,7 +73,7 @@ def three_asset_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grid_tangency(spark: SparkSession, base_dir: str) -> DataFrame:
     monthly, ranks = _grid_inputs(spark, base_dir)
-    return portfolio.grid_tangency(portfolio.two_asset_grid(monthly, ranks), portfolio.three_asset_grid(monthly, ranks))
+    return portfolio.grid_tangency(monthly, ranks)
 
 
 def common_dates(spark: SparkSession, base_dir: str) -> DataFrame:
