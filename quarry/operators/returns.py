@@ -83,15 +83,40 @@ def monthly_returns(prices: DataFrame, price_col: str = "close") -> DataFrame:
     return months.select("symbol", "period", "close_last", ret.alias("ret"))
 
 
+# Upper bound on the number of distinct periods of a panel (a thousand years
+# of months). Period lists are attached to rows as literals, so their size is
+# checked rather than assumed.
+MAX_PERIODS = 12_000
+
+
+def period_values(periods: DataFrame, limit: int = MAX_PERIODS) -> list:
+    """Sorted distinct values of the one-column frame ``periods``.
+
+    The set is bounded by the time span (calendar months), not by the data
+    volume; more than ``limit`` values is an error, never a truncation.
+    """
+    col = periods.columns[0]
+    rows = periods.select(col).distinct().orderBy(col).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct periods in a return panel")
+    return [r[0] for r in rows]
+
+
+def explode_periods(df: DataFrame, periods: list, name: str = "period") -> DataFrame:
+    """``df`` with one row per input row and period of ``periods``."""
+    values = F.array(*[F.lit(p) for p in periods]) if periods else F.array().cast("array<date>")
+    return df.select("*", F.explode(values).alias(name))
+
+
 def align_returns(returns: DataFrame, symbols: DataFrame) -> DataFrame:
     """Long panel of every period (any symbol has a return row) x every symbol
     of ``symbols`` (one column ``symbol``), ret null where missing.
 
-    The period side is the set of calendar months, bounded by the time span
-    and not by the data volume, so it is broadcast.
+    The period list is bounded by the time span, so it is collected (size
+    checked) and expanded on each symbol row as a literal array.
     """
-    periods = returns.join(symbols, "symbol", "left_semi").select("period").distinct()
-    grid = symbols.select("symbol").distinct().crossJoin(F.broadcast(periods))
+    periods = period_values(returns.join(symbols, "symbol", "left_semi").select("period"))
+    grid = explode_periods(symbols.select("symbol").distinct(), periods)
     return grid.join(returns.select("symbol", "period", "ret"), ["symbol", "period"], "left").select(
         "period", "symbol", "ret"
     )
