@@ -164,7 +164,9 @@ def threshold_runs(
     ).select("rows", "r.*")
     runs = metrics_from_counts(runs)
     auc = auc if auc is not None else roc_auc(scored, label, score)
-    return runs.crossJoin(auc.select("auc")).select(
+    return runs.select(
+        "*", auc.select("auc").scalar().alias("auc")
+    ).select(
         F.concat(F.lit("threshold_"), F.format_number(F.col("threshold"), 1)).alias("run_id"),
         "threshold",
         F.col("rows").cast("bigint"),

@@ -200,11 +200,12 @@ def run_purchase_model_job(spark: SparkSession, base_dir: str, out_dir: str | No
         F.count_if(F.col("split") == "train").alias("train_size"),
         F.count_if(F.col("split") == "test").alias("test_size"),
     )
-    run = sizes.crossJoin(counts).crossJoin(auc).select(
-        "train_size",
-        "test_size",
+    run = counts.select(
+        sizes.select("train_size").scalar().alias("train_size"),
+        sizes.select("test_size").scalar().alias("test_size"),
         F.lit(len(t.layout.names)).cast("int").alias("n_features"),
-        "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc",
+        "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
+        auc.scalar().alias("auc"),
     )
     params = {k: str(v) for k, v in model.GBT_PARAMS.items()}
     logged = run.withColumn("params", F.create_map(*[x for kv in params.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]))

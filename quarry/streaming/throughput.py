@@ -57,10 +57,10 @@ def throughput_report(partials: DataFrame, latest_name: str) -> DataFrame:
         F.sum("messages").alias("messages"),
         F.max_by(F.col("latest.v"), F.col("latest.o")).alias(latest_name),
     )
-    first = partials.agg(F.min("first_time").alias("__first"))
+    first = partials.agg(F.min("first_time").alias("__first")).scalar()
     with_total = running_sum(merged, "window_start", "messages", "cumulative")
-    elapsed = (F.unix_micros("window_end") - F.unix_micros("__first")) / F.lit(1e6)
-    return with_total.crossJoin(first).select(
+    elapsed = (F.unix_micros("window_end") - F.unix_micros(first)) / F.lit(1e6)
+    return with_total.select(
         "window_start",
         "window_end",
         F.col("messages").cast("bigint"),
