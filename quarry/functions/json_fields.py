@@ -43,7 +43,23 @@ def is_json_object(text: Column, doc: Column) -> Column:
     """
     trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.coalesce(shaped & F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # A document that parses and whose first character is '{' is an object,
+    # so no schema of the parsed value is needed.
+    return F.coalesce(shaped & doc.isNotNull() & _single_value(text), F.lit(False))
+
+
+def _single_value(text: Column) -> Column:
+    """True when ``text`` holds one JSON value and nothing after it.
+
+    JSON parsers stop at the end of the first value and ignore what follows
+    (``{..}{..}`` parses). Wrapped as ``[text]`` and ``[text,0]``, a single
+    value gives arrays of 1 and 2 elements; text after the first value either
+    breaks the array, adds elements, or closes the wrapper early, which makes
+    the second count 1.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return (one == 1) & (two == 2)
 
 
 def _json_type(doc: Column, name: str) -> Column:

@@ -48,6 +48,9 @@ def test_broken_values_are_flagged_rows_with_null_fields(spark):
         "[1, 2]",
         '"text"',
         "{" + BASE + "} trailing",
+        # Made-up damaged messages that still start with '{' and end with '}'.
+        "{" + BASE + "}{" + BASE + "}",
+        "{" + BASE + "} }",
     ]
     out = decoded(spark, broken)
     assert len(out) == len(broken)
