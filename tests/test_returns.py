@@ -77,3 +77,31 @@ def test_student_t_tail_probabilities(spark):
             assert (g is None and e is None) or abs(g - e) < 1e-9
     one = spark.createDataFrame([(1.0,)], "t double").select(student_t_two_sided_p(F.col("t"), 1).alias("p")).collect()
     assert abs(one[0].p - 0.5) < 1e-12
+
+
+def test_align_returns_fills_every_period_for_every_symbol(spark):
+    rows = [
+        ("A", dt.date(2024, 1, 2), 10.0, 11.0), ("A", dt.date(2024, 3, 5), 11.0, 12.0),
+        ("B", dt.date(2024, 2, 3), 5.0, 6.0),
+    ]
+    rets = returns.monthly_returns(bars(spark, rows))
+    symbols = spark.createDataFrame([("A",), ("B",), ("NONE",)], "symbol string")
+    panel = returns.align_returns(rets, symbols).collect()
+    periods = {dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)}
+    assert {(r.symbol, r.period) for r in panel} == {(s, p) for s in ("A", "B", "NONE") for p in periods}
+    got = {(r.symbol, r.period): r.ret for r in panel}
+    assert got[("NONE", dt.date(2024, 2, 1))] is None and got[("A", dt.date(2024, 2, 1))] is None
+    assert got[("B", dt.date(2024, 2, 1))] == 6.0 / 5.0 - 1
+
+
+def test_period_list_is_checked_not_truncated(spark):
+    periods = spark.createDataFrame([(dt.date(2024, m, 1),) for m in (3, 1, 2, 1)], "period date")
+    assert returns.period_values(periods) == [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+    try:
+        returns.period_values(periods, limit=2)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a period list over its limit must be an error")
+    empty = returns.explode_periods(spark.createDataFrame([("A",)], "symbol string"), [])
+    assert empty.count() == 0 and dict(empty.dtypes)["period"] == "date"
