@@ -85,7 +85,8 @@ def rolling_log_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def optimizer_moments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return allocation.optimizer_moments(rolling_log_returns(spark, base_dir))
+    recent = allocation.recent_log_returns(_bars(spark, base_dir), _problems(spark, base_dir))
+    return allocation.optimizer_moments(recent)
 
 
 def asset_moments(spark: SparkSession, base_dir: str) -> DataFrame:
