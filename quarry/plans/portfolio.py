@@ -135,7 +135,7 @@ def run_portfolio_rebalance(
         F.lit(max_weight).alias("max_weight"),
     )
     key = "portfolio_id"
-    moments = allocation.optimizer_moments(allocation.rolling_log_returns(bars, problems, key), key)
+    moments = allocation.optimizer_moments(allocation.recent_log_returns(bars, problems, key), key)
     weights = allocation.max_sharpe_weights(moments, problems, key)
     weights.write.mode("overwrite").parquet(f"{out_dir}/new_weights")
     new_w = spark.read.parquet(f"{out_dir}/new_weights")
