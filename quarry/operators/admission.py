@@ -86,39 +86,77 @@ def fixed_window_admit(
     )
 
 
+# Windows per bucket when carrying run starts across a key's history.
+BUCKET_WINDOWS = 4096
+
+
 def _window_summary(ranked: DataFrame, keys: list[str], window_size: int) -> DataFrame:
     """One row per (key, aligned window) with the opened flag and the counts
-    the per-request decision needs from the previous window."""
+    the per-request decision needs from the previous window.
+
+    Neighbouring windows are found by exact index (each row is also sent to
+    the windows after it and regrouped), not by a window over the key, so no task holds a key's whole history. The one
+    long-range value, the start of the run of first-second-only windows a
+    window belongs to, is a running maximum: inside buckets of
+    ``BUCKET_WINDOWS`` windows, plus a carry from earlier buckets computed
+    over one row per bucket.
+    """
     kc = _key_cols(keys)
+    a = F.col("__a")
     boundary = F.pmod(F.col("__t"), F.lit(window_size)) == 0
     summary = ranked.groupBy(*kc, "__a").agg(
         F.count(F.lit(1)).alias("__n"),
         F.count_if(boundary).alias("__nb"),
+    ).withColumn("__only", F.col("__n") == F.col("__nb"))
+
+    def gather(df: DataFrame, own_cols: list[str], back: dict[int, list[str]]) -> DataFrame:
+        """Each window's ``own_cols`` with columns of windows a - d (``back``
+        maps d to columns, named ``__p{d}<col>``, plus ``__p{d}_exists``).
+        Every row is sent to its own index and to a + d, and one grouping by
+        (key, index) collects them: a single shuffle for all neighbours."""
+        cols = sorted(set(own_cols) | {c for cs in back.values() for c in cs})
+        recs = [F.struct(F.lit(0).alias("__d"), a.alias("__at"), *[F.col(c) for c in cols])]
+        recs += [F.struct(F.lit(d).alias("__d"), (a + d).alias("__at"), *[F.col(c) for c in cols]) for d in back]
+        rows = df.select(*kc, F.explode(F.array(*recs)).alias("__r")).select(*kc, "__r.*")
+        d = F.col("__d")
+        aggs = [F.max(F.when(d == 0, F.lit(True))).alias("__self")]
+        aggs += [F.max(F.when(d == 0, F.col(c))).alias(c) for c in own_cols]
+        for k, cs in back.items():
+            aggs.append(F.coalesce(F.max(F.when(d == k, F.lit(True))), F.lit(False)).alias(f"__p{k}_exists"))
+            aggs += [F.max(F.when(d == k, F.col(c))).alias(f"__p{k}{c}") for c in cs]
+        out = rows.groupBy(*kc, "__at").agg(*aggs).filter(F.col("__self"))
+        return out.withColumnRenamed("__at", "__a").drop("__self")
+
+    s = gather(summary, ["__n", "__nb", "__only"], {1: ["__only"]})
+    # A run of first-second-only windows starts where the window before is
+    # absent or has later requests; it follows an opened window exactly when
+    # the window before exists. Code each run start as 2a + that flag, so the
+    # latest run start at or before a window is a running maximum.
+    run_start = F.col("__only") & ~(F.col("__p1_exists") & F.coalesce(F.col("__p1__only"), F.lit(False)))
+    code = F.when(run_start, a * 2 + F.col("__p1_exists").cast("bigint"))
+    s = s.withColumn("__code", code).withColumn("__bucket", F.floor(a / F.lit(BUCKET_WINDOWS)))
+    upto = Window.partitionBy(*kc, "__bucket").orderBy("__a").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = s.withColumn("__code_in", F.max("__code").over(upto))
+    before = Window.partitionBy(*kc).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = s.groupBy(*kc, "__bucket").agg(F.max("__code").alias("__bmax")).select(
+        *kc, "__bucket", F.max("__bmax").over(before).alias("__carry")
     )
-    w = Window.partitionBy(*kc).orderBy("__a")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    interior = F.col("__n") > F.col("__nb")
-    only_first_second = ~interior
-    prev_a = F.lag("__a").over(w)
-    adjacent = prev_a == F.col("__a") - 1
-    prev_only = F.lag(only_first_second).over(w)
-    run_start = only_first_second & ~F.coalesce(adjacent & prev_only, F.lit(False))
-    # A run of first-second-only windows follows an opened window exactly when
-    # the window just before it exists (it then has later requests, so it opened).
-    pred_opened = F.coalesce(adjacent, F.lit(False))
-    s = (
-        summary.withColumn("__run_a0", F.last(F.when(run_start, F.col("__a")), ignorenulls=True).over(running))
-        .withColumn("__run_pred", F.last(F.when(run_start, pred_opened), ignorenulls=True).over(running))
-    )
-    j_even = F.pmod(F.col("__a") - F.col("__run_a0"), F.lit(2)) == 0
-    opened = F.when(F.col("__n") > F.col("__nb"), F.lit(True)).otherwise(j_even != F.col("__run_pred"))
-    s = s.withColumn("__opened", opened)
-    prev_opened = F.coalesce((F.lag("__a").over(w) == F.col("__a") - 1) & F.lag("__opened").over(w), F.lit(False))
-    s = s.withColumn("__prev_opened", prev_opened)
-    own = F.col("__n") - F.when(F.col("__prev_opened"), F.col("__nb")).otherwise(F.lit(0))
-    s = s.withColumn("__own", own)
-    prev_own = F.when(F.lag("__a").over(w) == F.col("__a") - 1, F.lag("__own").over(w)).otherwise(F.lit(0))
-    return s.select(*kc, "__a", "__nb", "__prev_opened", prev_own.alias("__prev_own"))
+    s = s.join(carry, [*kc, "__bucket"], "left")
+    latest = F.coalesce(F.col("__code_in"), F.col("__carry"))
+    run_a0 = F.floor(latest / F.lit(2))
+    run_pred = F.pmod(latest, F.lit(2)) == 1
+    j_even = F.pmod(a - run_a0, F.lit(2)) == 0
+    opened = F.when(~F.col("__only"), F.lit(True)).otherwise(j_even != run_pred)
+    s = s.select(*kc, "__a", "__n", "__nb", opened.alias("__opened"))
+    s = gather(s, ["__n", "__nb"], {1: ["__opened", "__n", "__nb"], 2: ["__opened"]})
+    prev_opened = F.col("__p1_exists") & F.coalesce(F.col("__p1__opened"), F.lit(False))
+    # Window a - 1's own count needs whether a - 2 was opened.
+    prev_prev_opened = F.col("__p2_exists") & F.coalesce(F.col("__p2__opened"), F.lit(False))
+    prev_own = F.when(
+        F.col("__p1_exists"),
+        F.col("__p1__n") - F.when(prev_prev_opened, F.col("__p1__nb")).otherwise(F.lit(0)),
+    ).otherwise(F.lit(0))
+    return s.select(*kc, "__a", "__nb", prev_opened.alias("__prev_opened"), prev_own.alias("__prev_own"))
 
 
 def fixed_window_admit_inclusive(

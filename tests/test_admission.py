@@ -101,3 +101,26 @@ def test_summary_counts(spark):
     summary = {(r.client_id, r.allowed, r.denied, r.quota_used)
                for r in admission.admission_summary(admission.fixed_window_admit(df, ["client_id"], 5, 10)).collect()}
     assert summary == {("a", 5, 2, 1.0), ("b", 1, 0, 0.2)}
+
+
+@pytest.mark.parametrize("bucket", [1, 2, 3])
+def test_runs_carried_across_buckets(spark, monkeypatch, bucket):
+    # Long runs of windows whose only requests fall in their first second make
+    # the rolling rule depend on windows many buckets back.
+    monkeypatch.setattr(admission, "BUCKET_WINDOWS", bucket)
+    rnd = random.Random(bucket)
+    size, rows, rid = 5, [], 0
+    for w in range(40):
+        if w in (17, 18):
+            continue
+        for _ in range(rnd.choice([1, 1, 2, 3])):
+            rid += 1
+            t = w * size if rnd.random() < 0.8 else w * size + rnd.randint(1, size - 1)
+            rows.append((rid, rnd.choice(["a", "b"]), t, rnd.randint(0, 999_999)))
+    df = frame(spark, rows)
+    order = sorted(rows, key=lambda r: (r[2], r[3], r[0]))
+    for keys in (["client_id"], []):
+        seq = [(r[0], r[1] if keys else 0, r[2]) for r in order]
+        for limit in (1, 2):
+            got = decisions(admission.fixed_window_admit_inclusive(df, keys, limit, size))
+            assert got == fold_inclusive(seq, limit, size)
