@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from quarry.llm.words import SLICE_BYTES, slices
 
 #: Letters and digits of any script; every other ASCII byte separates words.
-LETTERS = ~np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def map_texts(
