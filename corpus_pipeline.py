@@ -26,7 +26,8 @@ def _keep(docs: DataFrame, rate: Callable[[DataFrame, list[str]], DataFrame], go
     renamed meanwhile, so that none can clash with a rating's."""
     names = {c: f"__{c}" for c in docs.columns if c not in ("text", "lang")}
     rated = docs.withColumnsRenamed(names)
-    return rate(rated, rated.columns).where(good).withColumnsRenamed({v: k for k, v in names.items()}).select(*docs.columns)
+    kept = rate(rated, rated.columns).where(good).select(*rated.columns)
+    return kept.withColumnsRenamed({v: k for k, v in names.items()})
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

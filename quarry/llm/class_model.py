@@ -173,7 +173,7 @@ def exchange(bigrams: np.ndarray, classes: int = _CLASSES, sweeps: int = 12) ->
             pairs[a] -= right
             pairs[a, a] -= self_
             # The word's own pairs added to each class in turn.
-            rows, columns = pairs.sum(axis=1), pairs.sum(axis=0)
+            rows, columns = pairs.sum(axis=1) + left, pairs.sum(axis=0) + right
             gain = (h(pairs + left[:, None]) - h(pairs)).sum(axis=0) + (h(pairs + right) - h(pairs)).sum(axis=1)
             both = pairs[each, each]
             gain += h(both + left + right + self_) - h(both + left) - h(both + right) + h(both)
