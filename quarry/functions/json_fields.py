@@ -23,7 +23,7 @@ _JSON_BLANKS = " \t\n\r"
 
 # ISO-8601 UTC instant accepted as an event time: date, 'T', time, an optional
 # fraction of 1-6 digits, then 'Z'.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
 
 FIELD_KINDS = ("text", "integer", "number", "boolean")
 

@@ -9,6 +9,8 @@ adds the rest. Work is spread over all buckets however many rows there are.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -25,13 +27,17 @@ def quantile_bounds(df: DataFrame, col: str, buckets: int, rel_error: float = 0.
 
 def bucket_of(value: Column, bounds: list[float]) -> Column:
     """Index of the bucket holding ``value``: the number of bounds below it.
-    Equal values always share a bucket, and buckets follow value order."""
+    Equal values always share a bucket, and buckets follow value order.
+
+    The bounds are looked up in two steps, first among every n-th and then
+    among those between two of these, so a row is compared with few of them."""
     if not bounds:
         return F.lit(0)
-    out = F.lit(0)
-    for b in bounds:
-        out = out + (value > F.lit(b)).cast("int")
-    return out
+    size = math.isqrt(len(bounds)) + 1
+    parts = [bounds[i : i + size] for i in range(0, len(bounds), size)]
+    below = lambda values: F.size(F.filter(values, lambda b: b < value))
+    part = F.greatest(below(F.array(*[F.lit(p[0]) for p in parts])), F.lit(1))
+    return (part - 1) * size + below(F.element_at(F.array(*[F.array(*map(F.lit, p)) for p in parts]), part))
 
 
 def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str, parts: int | None = None) -> DataFrame:

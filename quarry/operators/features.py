@@ -86,7 +86,8 @@ def _distinct_counts(distinct: str = "exact") -> FeatureGroup:
     else:
         aggs = [
             F.count_distinct("product_id").alias("unique_products"),
-            F.count_distinct("product_category").alias("unique_categories"),
+            # A second count(distinct) would triple the rows; categories are few.
+            F.size(F.collect_set("product_category")).cast("bigint").alias("unique_categories"),
         ]
     return FeatureGroup(aggs, [F.col("unique_products"), F.col("unique_categories")])
 
@@ -94,14 +95,14 @@ def _distinct_counts(distinct: str = "exact") -> FeatureGroup:
 def _numeric_profile() -> FeatureGroup:
     aggs = [
         F.sum(exact_decimal(F.col("product_price"))).alias("__price_sum"),
-        F.count("product_price").alias("__price_n"),
+        F.count(exact_decimal(F.col("product_price"))).alias("__price_n"),
         F.max("product_price").alias("__price_max"),
         F.sum("page_duration_sec").alias("total_page_duration_sec"),
         F.count("page_duration_sec").alias("__dur_n"),
         F.sum("quantity").alias("__qty_sum"),
         F.count("quantity").alias("__qty_n"),
         F.sum(exact_decimal(F.col("cart_total"))).alias("__cart_sum"),
-        F.count("cart_total").alias("__cart_n"),
+        F.count(exact_decimal(F.col("cart_total"))).alias("__cart_n"),
         F.max("cart_total").alias("__cart_max"),
     ]
     outputs = [
@@ -200,19 +201,20 @@ def distinct_counts(events: DataFrame, keys: list[str] | None = None) -> DataFra
     return aggregate_groups(events, keys or ["user_id"], [_distinct_counts()])
 
 
-def approx_distinct_counts(events: DataFrame, keys: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct products and categories per key.
+def approx_distinct_counts(events: DataFrame, keys: list[str] | None = None, log_size: int = 12) -> DataFrame:
+    """HyperLogLog estimates of distinct products and categories per key.
 
-    The sketch is order- and partition-independent and mergeable, so it fits
-    streams and very large histories; small counts are exact (sparse mode).
+    A sketch has at most 2 ** ``log_size`` buckets (a standard error of 1.6% at
+    12) and can be merged, so it fits streams and very large histories; it
+    keeps the values themselves while they are few.
     """
     keys = keys or ["user_id"]
     rows = events
     for key in keys:
         rows = rows.filter(F.col(key).isNotNull())
     return rows.groupBy(*keys).agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("est_products"),
-        F.approx_count_distinct("product_category", rsd).cast("double").alias("est_categories"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", log_size)).cast("double").alias("est_products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_category", log_size)).cast("double").alias("est_categories"),
     )
 
 

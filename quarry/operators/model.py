@@ -266,11 +266,18 @@ def next_version(registry: DataFrame, name: str) -> int:
 
 
 def saved_version_exists(spark: SparkSession, root: str, version: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v{version}/columns/_SUCCESS")
+    return path_exists(spark, f"{root.rstrip('/')}/v{version}/columns/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
     return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
+# A cast alone also takes text such as "12d" or "NaN".
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def request_inputs(requests: DataFrame, layout: FeatureLayout, body: str = "body") -> DataFrame:
     """Model inputs read by name from a JSON request body. Numbers, or text
     holding a number, count as numbers; anything else as 0 (through the
@@ -282,8 +289,8 @@ def request_inputs(requests: DataFrame, layout: FeatureLayout, body: str = "body
     cols = []
     for c in layout.numeric:
         num = json_field(F.col("__doc"), c, "number", "double")
-        text = json_field(F.col("__doc"), c, "text", "string").try_cast("double")
-        cols.append(F.coalesce(num, text).alias(c))
+        text = json_field(F.col("__doc"), c, "text", "string")
+        cols.append(F.coalesce(num, F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))).alias(c))
     for c in CATEGORY_COLUMNS:
         cols.append(json_field(F.col("__doc"), c, "text", "string").alias(c))
     keep = [c for c in requests.columns if c != body]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -42,7 +42,8 @@ def load_prices(
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
 ) -> DataFrame:
-    """Open and close per requested symbol and day in ``[start, end]``.
+    """Open and close per requested symbol (default: every symbol of the table)
+    and day in ``[start, end]``.
 
     Requested symbols without any bar in range give one row with null date and
     prices and ``missing`` true. Symbols are exact text. The symbol and date
@@ -53,9 +54,10 @@ def load_prices(
         selected = selected.filter(F.col("symbol").isin(list(symbols)))
     found = clean_bars(selected).withColumn("missing", F.lit(False))
     if symbols is None:
-        return found
-    wanted = spark.createDataFrame([(s,) for s in dict.fromkeys(symbols)], "symbol string")
-    missing = wanted.join(found.select("symbol").distinct(), "symbol", "left_anti").select(
+        wanted = bars.select("symbol").distinct()
+    else:
+        wanted = spark.createDataFrame([(s,) for s in dict.fromkeys(symbols)], "symbol string")
+    missing = wanted.join(selected.select("symbol").distinct(), "symbol", "left_anti").select(
         "symbol",
         F.lit(None).cast("date").alias("trade_date"),
         F.lit(None).cast("double").alias("open"),
@@ -83,37 +85,23 @@ def monthly_returns(prices: DataFrame, price_col: str = "close") -> DataFrame:
     return months.select("symbol", "period", "close_last", ret.alias("ret"))
 
 
-# Upper bound on the number of distinct periods of a panel (a thousand years
-# of months). Period lists are attached to rows as literals, so their size is
-# checked rather than assumed.
-MAX_PERIODS = 12_000
-
-
-def period_values(periods: DataFrame, limit: int = MAX_PERIODS) -> list:
-    """Sorted distinct values of the one-column frame ``periods``.
-
-    The set is bounded by the time span (calendar months), not by the data
-    volume; more than ``limit`` values is an error, never a truncation.
-    """
+def period_values(periods: DataFrame) -> Column:
+    """Sorted distinct values of the one-column frame ``periods`` as one array,
+    a scalar subquery. Its length is the number of calendar months."""
     col = periods.columns[0]
-    rows = periods.select(col).distinct().orderBy(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct periods in a return panel")
-    return [r[0] for r in rows]
+    return periods.agg(F.sort_array(F.collect_set(col))).scalar()
 
 
-def explode_periods(df: DataFrame, periods: list, name: str = "period") -> DataFrame:
+def explode_periods(df: DataFrame, periods: Column, name: str = "period") -> DataFrame:
     """``df`` with one row per input row and period of ``periods``."""
-    values = F.array(*[F.lit(p) for p in periods]) if periods else F.array().cast("array<date>")
-    return df.select("*", F.explode(values).alias(name))
+    return df.withColumn("__periods", periods).withColumn(name, F.explode("__periods")).drop("__periods")
 
 
 def align_returns(returns: DataFrame, symbols: DataFrame) -> DataFrame:
     """Long panel of every period (any symbol has a return row) x every symbol
     of ``symbols`` (one column ``symbol``), ret null where missing.
 
-    The period list is bounded by the time span, so it is collected (size
-    checked) and expanded on each symbol row as a literal array.
+    The periods are one array, attached to every symbol as a scalar subquery.
     """
     periods = period_values(returns.join(symbols, "symbol", "left_semi").select("period"))
     grid = explode_periods(symbols.select("symbol").distinct(), periods)

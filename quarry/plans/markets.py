@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import returns, risk
-from quarry.session import apply_session_defaults
+from quarry.session import apply_session_defaults, scratch_path
 from quarry.sources.tables import read_table
 
 
@@ -66,5 +66,8 @@ def treynor_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.treynor_ratio(_panel(spark, base_dir))
 
 
-def asset_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return risk.asset_risk_report(_panel(spark, base_dir))
+def asset_risk_report(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the report table to ``target`` and return it as read back."""
+    target = target or scratch_path(spark, "asset_risk_report")
+    risk.asset_risk_report(_panel(spark, base_dir)).write.parquet(target)
+    return spark.read.parquet(target)

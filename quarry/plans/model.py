@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,7 @@ class TrainedPurchaseModel:
     model: object
 
 
+_LOG = logging.getLogger(__name__)
 _TRAINED: dict[tuple[str, str], TrainedPurchaseModel] = {}
 
 
@@ -60,30 +63,35 @@ def model_store(spark: SparkSession, base_dir: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/purchase-models/{input_fingerprint(spark, [topic])}"
 
 
-def trained_purchase_model(spark: SparkSession, base_dir: str) -> TrainedPurchaseModel:
+def trained_purchase_model(spark: SparkSession, base_dir: str, train_anew: bool = False) -> TrainedPurchaseModel:
     """Split, vocabulary and boosted trees for the feature table of
     ``base_dir``. The fitted model is saved as version 1 of a store keyed by
-    the input fingerprint; later runs load it instead of training again."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _TRAINED:
+    the input fingerprint; later runs load it instead of training again, unless
+    they ask to ``train_anew``."""
+    store = model_store(spark, base_dir)
+    key = (spark.sparkContext.applicationId, store)
+    if train_anew or key not in _TRAINED:
         feats = feature_table(spark, base_dir)
         split = model.stratified_split(feats).checkpoint(eager=True)
         labeled = feats.join(split.select("user_id", "split"), "user_id")
         train = labeled.filter(F.col("split") == "train").drop("split")
         test = labeled.filter(F.col("split") == "test").drop("split")
-        store = model_store(spark, base_dir)
-        if model.saved_version_exists(spark, store, 1):
+        if not train_anew and model.saved_version_exists(spark, store, 1):
             fitted, layout = model.load_model(spark, store, 1)
         else:
             layout = model.learn_layout(train)
             fitted = model.train_classifier(model.design_matrix(train, layout))
-            model.save_model(fitted, layout, store, 1)
+            if not model.saved_version_exists(spark, store, 1):
+                model.save_model(fitted, layout, store, 1)
         _TRAINED[key] = TrainedPurchaseModel(feats, split, train, test, layout, fitted)
     return _TRAINED[key]
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.stratified_split(features.user_features(shop_events(spark, base_dir)))
+    """Write the train and test feature tables; return each user's split."""
+    train, test = run_split(spark, base_dir)
+    label = lambda df, name: df.select("user_id", "did_purchase", F.lit(name).alias("split"))
+    return label(train, "train").unionByName(label(test, "test"))
 
 
 def run_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +106,7 @@ def run_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = features.user_features(shop_events(spark, base_dir))
-    split = model.stratified_split(feats)
+    split = model.stratified_split(feature_table(spark, base_dir))
     rows = split.select("user_id", "did_purchase", "split")
     both = rows.unionByName(rows.withColumn("split", F.lit("all")))
     return evaluation_summary(both)
@@ -174,8 +181,16 @@ def model_save_load(spark: SparkSession, base_dir: str, root: str | None = None)
     )
 
 
-def resolve_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.resolve_model_version(read_table(spark, base_dir, "model_registry"))
+def resolve_model_version(spark: SparkSession, base_dir: str, errors: str | None = None) -> DataFrame:
+    """The version to deploy per name; names without one are written to the
+    ``errors`` table and logged."""
+    registry = read_table(spark, base_dir, "model_registry")
+    versions = model.resolve_model_version(registry)
+    errors = errors or scratch_path(spark, "unresolved_names")
+    model.unresolved_names(registry, versions).write.parquet(errors)
+    if missing := spark.read.parquet(errors).count():
+        _LOG.error("%d model names have no ready version; see %s", missing, errors)
+    return versions
 
 
 @dataclass
@@ -187,11 +202,14 @@ class TrainingRun:
 
 def run_purchase_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> TrainingRun:
     """Split (writing train and test), train, evaluate on the test rows, log
-    the run, save the model with its columns and register a new version."""
-    out_dir = out_dir or scratch_path(spark, "purchase_model")
-    t = trained_purchase_model(spark, base_dir)
+    the run, save the model with its columns and register a new version.
+
+    ``out_dir`` keeps the runs, models and registered versions of all runs."""
+    out_dir = out_dir or f"{checkpoint_root(spark).rstrip('/')}/purchase-runs/{input_fingerprint(spark, [f'{base_dir}/shop_topic.parquet'])}"
+    run_id = uuid.uuid4().hex
+    t = trained_purchase_model(spark, base_dir, train_anew=True)
     labeled = t.features.join(t.split.select("user_id", "split"), "user_id")
-    labeled.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
+    labeled.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits/{run_id}")
     scored = model.score(t.model, model.design_matrix(t.test, t.layout), ["user_id", "did_purchase"], round_to=None)
     scored = scored.withColumnRenamed("did_purchase", "label")
     counts = evaluation.metrics_from_counts(evaluation.confusion_matrix(scored))
@@ -209,19 +227,22 @@ def run_purchase_model_job(spark: SparkSession, base_dir: str, out_dir: str | No
     )
     params = {k: str(v) for k, v in model.GBT_PARAMS.items()}
     logged = run.withColumn("params", F.create_map(*[x for kv in params.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]))
-    logged.write.mode("append").parquet(f"{out_dir}/runs")
+    logged.write.parquet(f"{out_dir}/runs/run_id={run_id}")
     registry = read_table(spark, base_dir, "model_registry")
+    own = f"{out_dir}/registry"
+    if model.path_exists(spark, own):
+        registry = registry.unionByName(spark.read.schema(registry.schema).parquet(own))
     version = model.next_version(registry, REGISTERED_NAME)
     model.save_model(t.model, t.layout, f"{out_dir}/models", version)
     new_row = spark.createDataFrame(
         [(REGISTERED_NAME, str(version), "READY", f"{out_dir}/models/v{version}")],
         "name string, version string, status string, source string",
     ).select(
-        "name", "version", F.lit(spark.sparkContext.applicationId).alias("run_id"), "status",
+        "name", "version", F.lit(run_id).alias("run_id"), "status",
         F.current_timestamp().alias("created_at"), "source",
     )
-    registry.unionByName(new_row).write.mode("overwrite").parquet(f"{out_dir}/registry")
-    return TrainingRun(spark.read.parquet(f"{out_dir}/runs").drop("params"), version, out_dir)
+    new_row.write.mode("append").parquet(own)
+    return TrainingRun(spark.read.parquet(f"{out_dir}/runs/run_id={run_id}").drop("params"), version, out_dir)
 
 
 def purchase_model_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Of a repeated field in a JSON message the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
