@@ -20,7 +20,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
@@ -29,7 +29,13 @@ from quarry.llm.staging import staged
 from quarry.llm.words import mix, split, windows
 
 _SEGMENT, _CONTENT, _SET = (np.uint64(x) for x in (0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
-_WEAK = 1
+#: How many shared segments a set may ignore.
+_DROP = 3
+#: Expected share of segments that hold nothing but a passage of other texts,
+#: once there are many sets.
+_COMMON, _MANY = 0.01, 5000
+#: The low bits of a hash tell its band's parity and whether it may be ignored.
+_FLAGS = 3
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,34 +82,40 @@ def size_bands(percent: int, largest: int = 1 << 31) -> np.ndarray:
 @dataclass(frozen=True)
 class Segments:
     """``exact`` segments that must be equal and ``loose`` ones, in which one
-    n-gram may be left out. ``spare`` exact segments are more than needed, so a
-    set that has no more weak ones (nearly empty, and so equal to those of many
-    other sets) than that isn't looked up by them."""
+    n-gram may be left out. There are more exact segments than needed, so that
+    two similar sets have several in common. Thus a set that has at most ``empty``
+    empty ones, which equal those of many other sets, isn't looked up by them, and each set may ignore ``drop`` of the segments that it shares."""
 
     exact: int
     loose: int
-    spare: int
+    empty: int
+    drop: int
 
 
 def allocate(apart: int, size: float, sets: int) -> Segments:
     """The cheapest segments that find all pairs at most ``apart`` n-grams
     apart, among ``sets`` sets of about ``size`` n-grams. The cost is the number
-    of hashes of a set and of the other sets that it meets by chance."""
+    of hashes of a set, and its size for each segment that it is expected to
+    share by chance, since it is then compared with another set."""
     best = None
     for loose in sorted({(apart + 1) * i // 16 for i in range(9)}):
-        for spare in sorted({0, 1, 2, 3, 4, 6, 8, *((apart + 1) * i // 16 for i in range(1, 9))}):
-            exact = apart + 1 + spare - 2 * loose
-            if exact < 0:
-                continue
-            mean = size / max(1, exact + loose)
-            weak = exp(-mean) * (1 + mean)
-            none = term = exp(-exact * weak)
-            for k in range(1, spare + 1):
-                term *= exact * weak / k
-                none += term
-            cost = exact + loose * (1 + mean) + sets * weak**2 * (exact * max(0.0, 1 - none) + loose)
-            if best is None or cost < best[0]:
-                best = cost, Segments(exact, loose, spare)
+        for empty in sorted({0, 1, 2, 3, 4, 6, 8, *((apart + 1) * i // 16 for i in range(1, 9))}):
+            for drop in (0, _DROP) if not loose else (0,):
+                exact = apart + 1 + empty + 2 * drop - 2 * loose
+                if exact < 0:
+                    continue
+                mean = size / max(1, exact + loose)
+                share = exp(-mean)
+                nearly = share * (1 + mean)
+                few = term = exp(-exact * share)
+                for k in range(1, empty + 1):
+                    term *= exact * share / k
+                    few += term
+                few = min(1.0, few)
+                chance = exact * (1 - few) * share * min(1.0, sets * share) + loose * nearly * min(1.0, sets * nearly) + _COMMON * min(1.0, sets / _MANY) * exact
+                cost = exact * (1 - share * few) + loose * (1 + mean) + size * max(0.0, chance - drop)
+                if best is None or cost < best[0]:
+                    best = cost, Segments(exact, loose, empty, drop)
     return best[1]
 
 
@@ -116,13 +128,14 @@ def segment_hashes(hashes: np.ndarray, first: np.ndarray, band: int, plan: Segme
     content = np.zeros(n * m, np.uint64)
     np.add.at(content, place, value)
     tag = mix(np.arange(m, dtype=np.uint64) | np.uint64(band + 1) << np.uint64(32))
-    weak = np.bincount(place, minlength=n * m).reshape(n, m) <= _WEAK
-    weak[:, plan.exact :] = False
-    weak[weak.sum(axis=1) > plan.spare] = False
-    used = np.flatnonzero(~weak.ravel())
+    empty = np.bincount(place, minlength=n * m).reshape(n, m) == 0
+    empty[:, plan.exact :] = False
+    empty[empty.sum(axis=1) > plan.empty] = False
+    used = np.flatnonzero(~empty.ravel())
     loose = segment >= plan.exact
     out = mix(content[used] ^ tag[used % m]), mix(content[place[loose]] - value[loose] ^ tag[segment[loose]])
-    return np.concatenate(out), np.concatenate([used // m, rows[loose]])
+    flags = np.uint64(band % 2 + 2 * (plan.drop > 0))
+    return np.concatenate(out) & ~np.uint64(_FLAGS) | flags, np.concatenate([used // m, rows[loose]])
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.ListArray:
@@ -169,7 +182,12 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     # The member that meets others most often has the fewest changes of its own.
     weight = met.groupBy("set").agg(F.count(F.lit(1)).alias("weight"))
     centre = met.join(weight, "set").groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("centre"))
-    family = staged(met.join(centre, "key").where("set <> centre").select("set", "centre").distinct(), "families")
+    family = met.join(centre, "key").where("set <> centre").groupBy("set", "centre", F.col("key").bitwiseAND(_FLAGS).alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    # Similar sets share more segments than both may ignore, so centres that a
+    # set has met by chance, in few segments, are left out.
+    order = Window.partitionBy("set", "part").orderBy("n", "centre")
+    family = family.withColumn("least", F.sum("n").over(order)).where((F.col("part") < 2) | (F.col("least") > _DROP))
+    family = staged(family.select("set", "centre").distinct(), "families")
 
     wanted = family.select("set").union(family.select("centre")).distinct()
     wanted = sets.join(wanted, "set").groupBy("set").agg(F.min("row").alias("row")).select("row")

@@ -90,7 +90,7 @@ def test_similar_sets_share_a_segment(n, percent, sets):
 
 
 def test_one_ngram_is_left_out_where_that_is_cheaper():
-    assert set_join.allocate(2, 12, 10**9).loose > 0
+    assert set_join.allocate(481, 1950, 10**9).loose > 0
     assert set_join.allocate(50, 500, 1000).loose == 0
 
 
