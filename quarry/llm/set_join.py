@@ -29,13 +29,13 @@ from quarry.llm.staging import staged
 from quarry.llm.words import mix, split, windows
 
 _SEGMENT, _CONTENT, _SET = (np.uint64(x) for x in (0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
-#: How many shared segments a set may ignore.
-_DROP = 3
+#: How many shared segments a set may ignore, by level.
+_DROPS = (0, 8, 32, 128)
 #: Expected share of segments that hold nothing but a passage of other texts,
 #: once there are many sets.
-_COMMON, _MANY = 0.01, 5000
-#: The low bits of a hash tell its band's parity and whether it may be ignored.
-_FLAGS = 3
+_COMMON, _MANY = 0.06, 5000
+#: The low bits of a hash tell its band's parity and that level.
+_FLAGS = 7
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +100,7 @@ def allocate(apart: int, size: float, sets: int) -> Segments:
     best = None
     for loose in sorted({(apart + 1) * i // 16 for i in range(9)}):
         for empty in sorted({0, 1, 2, 3, 4, 6, 8, *((apart + 1) * i // 16 for i in range(1, 9))}):
-            for drop in (0, _DROP) if not loose else (0,):
+            for drop in _DROPS if not loose else (0,):
                 exact = apart + 1 + empty + 2 * drop - 2 * loose
                 if exact < 0:
                     continue
@@ -134,7 +134,7 @@ def segment_hashes(hashes: np.ndarray, first: np.ndarray, band: int, plan: Segme
     used = np.flatnonzero(~empty.ravel())
     loose = segment >= plan.exact
     out = mix(content[used] ^ tag[used % m]), mix(content[place[loose]] - value[loose] ^ tag[segment[loose]])
-    flags = np.uint64(band % 2 + 2 * (plan.drop > 0))
+    flags = np.uint64(band % 2 + 2 * _DROPS.index(plan.drop))
     return np.concatenate(out) & ~np.uint64(_FLAGS) | flags, np.concatenate([used // m, rows[loose]])
 
 
@@ -186,7 +186,7 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     # Similar sets share more segments than both may ignore, so centres that a
     # set has met by chance, in few segments, are left out.
     order = Window.partitionBy("set", "part").orderBy("n", "centre")
-    family = family.withColumn("least", F.sum("n").over(order)).where((F.col("part") < 2) | (F.col("least") > _DROP))
+    family = family.withColumn("least", F.sum("n").over(order)).where(F.col("least") > F.get(F.lit(list(_DROPS)), F.shiftright("part", 1).cast("int")))
     family = staged(family.select("set", "centre").distinct(), "families")
 
     wanted = family.select("set").union(family.select("centre")).distinct()
