@@ -9,7 +9,9 @@ kind is chosen for each band of set sizes by what it costs.
 
 A large group of near copies would meet in all pairs. Instead, its members are
 compared with one central member, and two members only with each other if what
-they don't share with the centre shows that they can be similar.
+they don't share with the centre shows that they can be similar. Short sketches
+of the sets tell first which members are too far from the centre for that; these
+meet each other by their rarest n-grams.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from quarry.llm.mapping import map_texts
 from quarry.llm.staging import staged
 from quarry.llm.words import mix, split, windows
 
-_SEGMENT, _CONTENT, _SET = (np.uint64(x) for x in (0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
+_SEGMENT, _CONTENT, _SET, _SKETCH = (np.uint64(x) for x in (0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 #: How many shared segments a set may ignore, by level.
-_DROPS = (0, 8, 32, 128)
+_DROPS = (0, 16, 64, 256)
 #: Expected share of segments that hold nothing but a passage of other texts,
 #: once there are many sets.
 _COMMON, _MANY = 0.06, 5000
@@ -84,7 +86,8 @@ class Segments:
     """``exact`` segments that must be equal and ``loose`` ones, in which one
     n-gram may be left out. There are more exact segments than needed, so that
     two similar sets have several in common. Thus a set that has at most ``empty``
-    empty ones, which equal those of many other sets, isn't looked up by them, and each set may ignore ``drop`` of the segments that it shares."""
+    empty ones, which equal those of many other sets, isn't looked up by them, and
+    each set ignores the ``drop`` segments that it shares with the most others."""
 
     exact: int
     loose: int
@@ -101,7 +104,7 @@ def allocate(apart: int, size: float, sets: int) -> Segments:
     for loose in sorted({(apart + 1) * i // 16 for i in range(9)}):
         for empty in sorted({0, 1, 2, 3, 4, 6, 8, *((apart + 1) * i // 16 for i in range(1, 9))}):
             for drop in _DROPS if not loose else (0,):
-                exact = apart + 1 + empty + 2 * drop - 2 * loose
+                exact = apart + 1 + empty + drop - 2 * loose
                 if exact < 0:
                     continue
                 mean = size / max(1, exact + loose)
@@ -177,33 +180,35 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
             plans[band] = allocate(apart, (bounds[band] + largest) / 2, count + counts.get(band - 1, 0))
 
     met = _meetings(docs, size, percent, plans)
-    shared = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    met = staged(met.join(shared, "key"), "shared-segments")
+    shared = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = staged(met.join(shared, "key"), "shared-segments").distinct()
+    # Similar sets share more segments than a set ignores. All sets order them
+    # alike, so the rarest that two sets share is kept by both.
+    part = F.col("key").bitwiseAND(_FLAGS)
+    order = Window.partitionBy("set", part).orderBy(F.desc("n"), "key")
+    ignored = F.get(F.lit(list(_DROPS)), F.shiftright(part, 1).cast("int"))
+    met = staged(met.withColumn("at", F.row_number().over(order)).where(F.col("at") > ignored).select("key", "set"), "rare-segments")
     # The member that meets others most often has the fewest changes of its own.
     weight = met.groupBy("set").agg(F.count(F.lit(1)).alias("weight"))
     centre = met.join(weight, "set").groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("centre"))
-    family = met.join(centre, "key").where("set <> centre").groupBy("set", "centre", F.col("key").bitwiseAND(_FLAGS).alias("part")).agg(F.count(F.lit(1)).alias("n"))
-    # Similar sets share more segments than both may ignore, so centres that a
-    # set has met by chance, in few segments, are left out.
-    order = Window.partitionBy("set", "part").orderBy("n", "centre")
-    family = family.withColumn("least", F.sum("n").over(order)).where(F.col("least") > F.get(F.lit(list(_DROPS)), F.shiftright("part", 1).cast("int")))
-    family = staged(family.select("set", "centre").distinct(), "families")
+    groups = staged(met.join(centre, "key").where("set <> centre"), "groups-by-segment")
+    family = staged(groups.select("set", "centre").distinct(), "families")
 
     wanted = family.select("set").union(family.select("centre")).distinct()
     wanted = sets.join(wanted, "set").groupBy("set").agg(F.min("row").alias("row")).select("row")
 
     def run(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, object]:
         hashes, first = ngram_sets(texts, size)
-        return {"set": set_hashes(hashes, first).view(np.int64), "grams": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))}
+        grams = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))
+        return {"set": set_hashes(hashes, first).view(np.int64), "n": np.diff(first).astype(np.int32), "sketch": sketches(hashes, first), "grams": grams}
 
     texts = docs.join(wanted, "row", "left_semi")
-    grams = staged(map_texts(texts, run, "set long, grams array<long>", keep=[]).dropDuplicates(["set"]), "grams")
-    other = grams.select(F.col("set").alias("centre"), F.col("grams").alias("c"))
-    own, theirs = F.array_except("grams", "c"), F.array_except("c", "grams")
-    apart = family.join(grams, "set").join(other, "centre").select("set", "centre", F.size("grams").alias("n"), F.size("c").alias("nc"), F.concat(own, theirs).alias("delta"))
-    apart = staged(apart.withColumn("d", F.size("delta")), "apart")
-    near = apart.where(F.col("d") <= most_apart(F.col("n") + F.col("nc"), percent)).select(F.col("set").alias("a"), F.col("centre").alias("b"))
-    pairs = _pairs_around_centres(apart, components(near), percent)
+    grams = staged(map_texts(texts, run, "set long, n int, sketch array<long>, grams array<long>", keep=[]).dropDuplicates(["set"]), "grams")
+    apart = _near_centres(family, grams, percent)
+    near = apart.where("near").select(F.col("set").alias("a"), F.col("centre").alias("b"))
+    known = staged(components(near), "near-centres")
+    group = apart.drop("near").unionByName(_far_from_centres(groups, apart, known, grams))
+    pairs = _pairs_around_centres(group, known, percent)
     x, y = (grams.select(F.col("set").alias(s), F.col("grams").alias(f"g{s}")) for s in "ab")
     both = F.size(F.array_intersect("ga", "gb"))
     total = F.size("ga") + F.size("gb")
@@ -211,6 +216,54 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     return near.unionByName(more)
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """For each set, whether an odd number of its n-grams falls on each of at
+    least two bits per n-gram, as 64-bit words. Two sets differ in no fewer
+    n-grams than bits."""
+    n = np.diff(first)
+    words = 1 << np.ceil(np.log2(np.maximum(2 * n, 64) / 64)).astype(np.int64)
+    start = np.concatenate([[0], np.cumsum(words)])
+    bit = mix(hashes ^ _SKETCH) & np.repeat(words * 64 - 1, n).astype(np.uint64)
+    out = np.zeros(start[-1], np.uint64)
+    np.bitwise_xor.at(out, np.repeat(start[:-1], n) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(out.view(np.int64)))
+
+
+def _least_apart(a: str, b: str, na: str, nb: str) -> Column:
+    """In how many n-grams two sets differ at least, by their sizes and sketches.
+    If one sketch is twice as long, its halves are laid on each other."""
+    bits = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseXOR(j))), F.lit(0), lambda t, i: t + i)
+    half = lambda x: F.zip_with(F.slice(x, F.lit(1), F.size(x) / 2), F.slice(x, (F.size(x) / 2 + 1).cast("int"), F.size(x) / 2), lambda i, j: i.bitwiseXOR(j))
+    by_bits = F.when(F.size(a) == F.size(b), bits(F.col(a), F.col(b))).when(F.size(a) == 2 * F.size(b), bits(half(a), F.col(b))).when(2 * F.size(a) == F.size(b), bits(F.col(a), half(b)))
+    return F.greatest(F.abs(F.col(na) - F.col(nb)), by_bits)
+
+
+def _near_centres(family: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """The sets that are similar to their centre (``near``) or to a possible set
+    that is, with the ``d`` n-grams (``delta``) in which they differ from it."""
+    s = grams.select("set", "n", "sketch")
+    c = grams.select(F.col("set").alias("centre"), F.col("n").alias("nc"), F.col("sketch").alias("sc"))
+    between = F.floor(F.least("n", "nc") * 100 / percent)
+    limit = most_apart(between + F.col("n"), percent) + most_apart(between + F.col("nc"), percent)
+    close = family.join(s, "set").join(c, "centre").where(_least_apart("sketch", "sc", "n", "nc") <= limit)
+    close = staged(close.select("set", "centre", "n", "nc"), "close")
+    other = grams.select(F.col("set").alias("centre"), F.col("grams").alias("c"))
+    delta = F.concat(F.array_except("grams", "c"), F.array_except("c", "grams"))
+    apart = close.join(grams.select("set", "grams"), "set").join(other, "centre").select("set", "centre", "n", "nc", delta.alias("delta"))
+    apart = apart.withColumn("d", F.size("delta")).where(F.col("d") <= limit)
+    return staged(apart.withColumn("near", F.col("d") <= most_apart(F.col("n") + F.col("nc"), percent)), "apart")
+
+
+def _far_from_centres(groups: DataFrame, apart: DataFrame, known: DataFrame, grams: DataFrame) -> DataFrame:
+    """Sets that may be similar to one that is too far from their common centre,
+    as a group around the empty set (0), from which they differ in all n-grams."""
+    far = groups.join(apart.select("set", "centre", "near"), ["set", "centre"], "left").where("near is null or not near")
+    far = far.join(known.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    some = far.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("near").isNull()).alias("any"))
+    left = far.join(some.where("any and low < high").select("key"), "key").select("set").distinct()
+    return grams.join(left, "set").select("set", F.lit(0).cast("long").alias("centre"), "n", F.lit(0).alias("nc"), F.col("grams").alias("delta"), F.col("n").alias("d"))
+
+
 def _pairs_around_centres(apart: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` that share a centre, aren't connected yet and may be similar.
 
@@ -226,11 +279,14 @@ def _pairs_around_centres(apart: DataFrame, known: DataFrame, percent: int) -> D
     most = most_apart(n + F.floor(n * 100 / percent), percent)
     least = most_apart(F.ceil(n * percent / 100) + nc, percent) + 1
     nearer = d - F.greatest(F.lit(1), F.ceil((F.greatest(d, least) + d - most) / 2)) + 1
-    group = group.join(split_up, "centre").withColumns({"far": F.least(d, most + 1), "near": nearer})
-    each = group.select("centre", "set", "component", "n", "d", "far", "near", F.explode("delta").alias("gram"))
-    count = each.groupBy("centre", "gram").agg(F.count(F.lit(1)).alias("count"), (F.min("component") < F.max("component")).alias("open"))
-    each = each.join(count, ["centre", "gram"]).groupBy("centre", "set", "component", "n", "d", "far", "near").agg(F.sort_array(F.collect_list(F.struct("count", "gram", "open"))).alias("grams"))
-    each = each.select("centre", "set", "component", "n", "d", "far", "near", F.posexplode("grams").alias("at", "g")).where("g.open").withColumn("gram", F.col("g.gram")).drop("g")
+    group = staged(group.join(split_up, "centre").withColumns({"far": F.least(d, most + 1), "near": nearer}), "split-groups")
+    each = group.select("centre", "set", "component", F.explode("delta").alias("gram"))
+    count = each.groupBy("centre", "gram").agg(F.count(F.lit(1)).alias("count"), (F.min("component") < F.max("component")).alias("open")).where("count > 1")
+    # The n-grams of one set alone come first in its order; only their number counts.
+    each = each.drop("component").join(count, ["centre", "gram"]).groupBy("centre", "set").agg(F.sort_array(F.collect_list(F.struct("count", "gram", "open"))).alias("grams"))
+    each = group.drop("delta").join(each, ["centre", "set"]).withColumn("alone", F.col("d") - F.size("grams"))
+    each = each.select("centre", "set", "component", "n", "d", "far", "near", "alone", F.posexplode("grams").alias("at", "g")).where("g.open")
+    each = each.withColumns({"gram": F.col("g.gram"), "at": F.col("at") + F.col("alone")}).drop("g", "alone")
     each = staged(each.where("at < far or at < near"), "differences")
     x, y = each.where("at < far").alias("x"), each.where("at < near").alias("y")
     c = lambda name: F.col(name)
