@@ -89,6 +89,18 @@ def test_similar_sets_share_a_segment(n, percent, sets):
         assert keys[0] & keys[1]
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_ngrams():
+    draw = np.random.default_rng(5)
+    for n in (1, 31, 33, 500, 3000):
+        a = draw.integers(0, 2**63, n, dtype=np.uint64)
+        for changes in {0, 1, n // 10, n // 2, n}:
+            b = np.concatenate([a[changes:], draw.integers(0, 2**63, changes, dtype=np.uint64)])
+            both = set_join.sketches(np.concatenate([a, b]), np.array([0, n, 2 * n])).to_pylist()
+            bits = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(*both, strict=True))
+            assert bits <= 2 * changes
+            assert changes < n or n < 31 or bits > n / 2
+
+
 def test_one_ngram_is_left_out_where_that_is_cheaper():
     assert set_join.allocate(481, 1950, 10**9).loose > 0
     assert set_join.allocate(50, 500, 1000).loose == 0
