@@ -4,7 +4,8 @@ Every run of four words of a document is joined to the places where license
 templates have the same run. Matches of one copy of a license share the
 difference between both positions, the diagonal. Votes are summed by diagonal,
 neighbouring diagonals (a few words added or left out) are merged, and a merged
-span counts if its matched words cover enough of the template.
+span counts if its matched words cover enough of the template and the document
+has, there, the words that tell the license from its siblings.
 """
 
 from __future__ import annotations
@@ -25,16 +26,64 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Public license notices and opening paragraphs, with their labels.
+#: Words that tell licenses apart, each with its spellings. Those of a template
+#: must stand in the document too.
+MARKS = {
+    "mit": ["mit"],
+    "apache": ["apache"],
+    "gnu": ["gnu"],
+    "creative commons": ["creative commons", "cc"],
+    "version 2": ["version 2", "license 2", "v2"],
+    "version 3": ["version 3", "license 3", "v3"],
+    "noncommercial": ["noncommercial", "non commercial", "nc"],
+    "sharealike": ["sharealike", "share alike", "sa"],
+    "noderivatives": ["noderivatives", "noderivs", "no derivatives", "no derivs", "nd"],
+    "lesser": ["lesser general"],
+    "library": ["library general"],
+    "affero": ["affero general"],
+    "conditions": ["subject to"],
+    "deal with": ["deal with"],
+}
+
+#: Marks that make another license of the same family; a family is all labels
+#: that contain its name. A license without such a mark is not found beside it.
+SIBLING_MARKS = {
+    "cc-by": ["noncommercial", "sharealike", "noderivatives"],
+    "gpl": ["lesser", "library", "affero"],
+    "mit": ["conditions", "deal with"],
+}
+
+_CREATIVE_COMMONS = {
+    "cc-by": ("BY", "Attribution"),
+    "cc-by-sa": ("BY-SA", "Attribution-ShareAlike"),
+    "cc-by-nd": ("BY-ND", "Attribution-NoDerivatives"),
+    "cc-by-nc": ("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-nc-sa": ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd": ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+}
+_GNU = {
+    "gpl-2": ("General", "2"),
+    "gpl-3": ("General", "3"),
+    "lgpl-2": ("Library General", "2"),
+    "lgpl-2.1": ("Lesser General", "2.1"),
+    "lgpl-3": ("Lesser General", "3"),
+    "agpl-3": ("Affero General", "3"),
+}
+_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal {} the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so{}"
+
+#: Public license notices and opening paragraphs, with their labels. The opening
+#: of the BSD licenses also opens licenses made from them.
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("mit", _GRANT.format("in", ", subject to the following conditions:")),
+    ("mit-0", _GRANT.format("in", ".")),
+    ("ncsa", _GRANT.format("with", ", subject to the following conditions:")),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    *((label, f"Licensed under CC {short} 4.0.") for label, (short, _) in _CREATIVE_COMMONS.items()),
+    *((label, f"This work is licensed under a Creative Commons {name} 4.0 International License.") for label, (_, name) in _CREATIVE_COMMONS.items()),
+    *((label, f"This work is licensed under the GNU {name} Public License, version {version}.") for label, (name, version) in _GNU.items()),
+    *((label, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for label, (name, version) in _GNU.items()),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
 ]
 
@@ -47,20 +96,55 @@ def _words(texts: pa.Array) -> Words:
     return split(texts, ~LETTERS, fold=True)
 
 
+def _phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
+    """Index of the first word wherever the phrase's words stand in one row."""
+    hit = np.flatnonzero(words.hashes == phrase[0])
+    hit = hit[words.first[np.searchsorted(words.first, hit, "right")] - hit >= len(phrase)]
+    for j in range(1, len(phrase)):
+        hit = hit[words.hashes[hit + j] == phrase[j]]
+    return hit
+
+
+_MARK_HASHES = [(1 << i, _words(pa.array([x])).hashes) for i, spellings in enumerate(MARKS.values()) for x in spellings]
+
+
+def word_marks(words: Words) -> np.ndarray:
+    """For each word, a bit for every one of ``MARKS`` that starts there."""
+    marks = np.zeros(len(words.hashes), np.int64)
+    for bit, phrase in _MARK_HASHES:
+        marks[_phrase_places(words, phrase)] |= bit
+    return marks
+
+
+def sibling_marks(label: str, templates: list[tuple[str, str]]) -> int:
+    """Bits of the marks that a license's siblings have and none of its own
+    templates has."""
+    names = list(MARKS)
+    others = {x for family, marks in SIBLING_MARKS.items() if family in label for x in marks}
+    own = word_marks(_words(pa.array([text for x, text in templates if x == label], pa.string())))
+    return sum(1 << names.index(x) for x in others) & ~int(np.bitwise_or.reduce(own))
+
+
 def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> tuple[DataFrame, np.ndarray]:
     """A row for each run of four template words (hash, template, label, its
-    position and the template's length), and the hashes alone."""
+    position, the template's length, the marks it needs and those of its
+    siblings), and the hashes alone."""
     words = _words(pa.array([text for _, text in templates]))
     grams, at = windows(words, _GRAM)
     rows = words.rows[at]
-    data = [(int(g), int(r), templates[r][0], int(p), int(n)) for g, r, p, n in zip(grams.view(np.int64), rows, at - words.first[rows], words.counts[rows], strict=True)]
-    return spark.createDataFrame(data, "gram long, template int, label string, position int, size int"), grams
+    marks = word_marks(words)
+    needs = [int(np.bitwise_or.reduce(marks[a:b])) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+    bars = [sibling_marks(label, templates) for label, _ in templates]
+    data = [(int(g), int(r), templates[r][0], int(p), int(n), needs[r], bars[r]) for g, r, p, n in zip(grams.view(np.int64), rows, at - words.first[rows], words.counts[rows], strict=True)]
+    return spark.createDataFrame(data, "gram long, template int, label string, position int, size int, needs long, bars long"), grams
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """One row for each document: its words (letters and digits, A-Z folded),
-    the places of exact phrases, the labels of both methods, and ``score``, the
-    largest share of a template that was found (1 for an exact phrase).
+    the places of exact phrases and their labels, the labels of both methods,
+    and ``score``, the largest share of a template that was found (1 for an exact
+    phrase). A phrase that goes on as the name of a sibling license ("CC BY-NC"
+    in "CC BY-NC-SA") is in ``base_labels`` only.
 
     Null and empty texts have no words, no labels and score 0. Repeated rows are
     scanned and returned each. Only ``doc_id`` and ``text`` are read.
@@ -70,29 +154,40 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     known[hashes & np.uint64(0xFFFF)] = True
     names = list(phrases.values())
     exact = [_words(pa.array([p])).hashes for p in phrases]
+    siblings = [sibling_marks(x, templates) for x in names]
 
     def run(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, object]:
         words, n = _words(texts), len(texts)
-        left = np.repeat(words.first[1:], words.counts) - np.arange(len(words.hashes))
-        places, label = [], []
+        marks, of = word_marks(words), words.rows
+
+        def marks_at(place: np.ndarray, step: int) -> np.ndarray:
+            """Marks of the word ``step`` words on, if it is in the same row."""
+            to = np.clip(place + step, 0, len(marks) - 1)
+            return np.where((to == place + step) & (of[to] == of[place]), marks[to], 0)
+
+        places, label, named = [], [], []
         for i, phrase in enumerate(exact):
-            hit = np.flatnonzero((words.hashes == phrase[0]) & (left >= len(phrase)))
-            for j in range(1, len(phrase)):
-                hit = hit[words.hashes[hit + j] == phrase[j]]
+            hit = _phrase_places(words, phrase)
             places.append(hit)
             label.append(np.full(len(hit), i))
-        place, label = np.concatenate(places), np.concatenate(label)
-        row = words.rows[place]
+            named.append(marks_at(hit, len(phrase)) & siblings[i] == 0 if len(hit) else np.zeros(0, bool))
+        place, label, named = np.concatenate(places), np.concatenate(label), np.concatenate(named)
+        row = of[place]
         start = place - words.first[row]
         low, high = np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
         np.minimum.at(low, row, start)
         np.maximum.at(high, row, start)
         mask = np.zeros(n, np.int64)
         np.bitwise_or.at(mask, row, 1 << label)
+        sure = np.zeros(n, np.int64)
+        np.bitwise_or.at(sure, row[named], 1 << label[named])
         # A run whose low bits no template run has can't join, so it stays here.
         found, at = windows(words, _GRAM)
         near = known[found & np.uint64(0xFFFF)]
         found, at = found[near], at[near]
+        around = np.zeros(len(at), np.int64)
+        for step in range(-_SLACK, _GRAM + _SLACK) if len(at) else ():
+            around |= marks_at(at, step)
         offsets = np.searchsorted(at, words.first).astype(np.int32)
         lists = lambda values: pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
         none = high < 0
@@ -102,30 +197,34 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             "first_word": pa.array(low, mask=none),
             "last_word": pa.array(high, mask=none),
             "mask": mask,
+            "sure": sure,
             "grams": lists(found.view(np.int64)),
-            "places": lists((at - words.first[words.rows[at]]).astype(np.int64)),
+            "places": lists((at - words.first[of[at]]).astype(np.int64)),
+            "marks": lists(around),
         }
 
-    fields = "n_words long, n_base long, first_word long, last_word long, mask long, grams array<long>, places array<long>"
+    fields = "n_words long, n_base long, first_word long, last_word long, mask long, sure long, grams array<long>, places array<long>, marks array<long>"
     read = staged(map_texts(docs, run, fields).withColumn("row", F.monotonically_increasing_id()), "license-grams")
 
-    runs = read.select("row", F.explode(F.arrays_zip("grams", "places")).alias("g")).select("row", F.col("g.grams").alias("gram"), F.col("g.places").alias("place"))
-    votes = runs.join(F.broadcast(grams), "gram").groupBy("row", "template", "label", "size", (F.col("place") - F.col("position")).alias("diagonal")).agg(F.collect_set("position").alias("positions"))
+    runs = read.select("row", F.explode(F.arrays_zip("grams", "places", "marks")).alias("g")).select("row", F.col("g.grams").alias("gram"), F.col("g.places").alias("place"), F.col("g.marks").alias("marks"))
+    template = ["template", "label", "size", "needs", "bars"]
+    votes = runs.join(F.broadcast(grams), "gram").groupBy("row", *template, (F.col("place") - F.col("position")).alias("diagonal")).agg(F.collect_set("position").alias("positions"), F.bit_or("marks").alias("marks"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     new = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > _SLACK).cast("int"), F.lit(0))
     spans = votes.withColumn("new", new).withColumn("span", F.sum("new").over(order))
-    spans = spans.groupBy("row", "template", "label", "size", "span").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("p"))
+    spans = spans.groupBy("row", *template, "span").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("p"), F.bit_or("marks").alias("marks"))
+    spans = spans.where("marks & needs = needs and marks & bars = 0")
     covered = F.expr(f"aggregate(p, named_struct('end', 0, 'n', 0), (s, x) -> named_struct('end', x + {_GRAM}, 'n', s.n + x + {_GRAM} - greatest(s.end, x)), s -> s.n)")
     good = spans.withColumn("share", covered / F.col("size")).where(F.col("share") >= _COVER)
     good = good.groupBy("row").agg(F.collect_set("label").alias("found"), F.max("share").alias("share"))
 
-    base = F.filter(F.array(*[F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.lit(x)) for i, x in enumerate(names)]), lambda x: x.isNotNull())
+    named = lambda mask: F.filter(F.array(*[F.when(F.col(mask).bitwiseAND(1 << i) != 0, F.lit(x)) for i, x in enumerate(names)]), lambda x: x.isNotNull())
     joined = lambda x: F.array_join(F.sort_array(F.array_distinct(x)), ",")
     return read.join(good, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
-        joined(base).alias("base_labels"),
-        joined(F.concat(base, F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
+        joined(named("mask")).alias("base_labels"),
+        joined(F.concat(named("sure"), F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
+        F.when(F.col("sure") != 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
     )
 
 

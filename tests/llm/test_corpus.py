@@ -281,6 +281,33 @@ def test_licenses_are_found_with_a_few_changes(spark):
     assert all(found[i].labels == "" and found[i].score < 1 for i in found if i not in (n, n + 1))
 
 
+def test_sibling_licenses_get_their_own_labels(spark):
+    program = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    work = "This work is licensed under a Creative Commons {} International License."
+    want = {
+        work.format("Attribution 4.0"): "cc-by",
+        work.format("Attribution-ShareAlike 4.0"): "cc-by-sa",
+        work.format("Attribution-NonCommercial 4.0"): "cc-by-nc",
+        work.format("Attribution-NonCommercial-NoDerivs 3.0"): "cc-by-nc-nd",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        program.format("General", "2"): "gpl-2",
+        program.format("General", "3"): "gpl-3",
+        program.format("Lesser General", "2.1"): "lgpl-2.1",
+        program.format("Lesser General", "3"): "lgpl-3",
+        program.format("Affero General", "3"): "agpl-3",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2",
+        "This work is licensed under the European Union Public License, version 3.": "",
+        "Licensed under the Apache License, Version 1.1.": "",
+        "Licensed under the Apache License 2.0": "apache-2",
+        dict(license_scan.TEMPLATES)["mit-0"] + " The software is provided as is": "mit-0",
+        dict(license_scan.TEMPLATES)["ncsa"]: "ncsa",
+    }
+    found = by_id(license_scan.scan_licenses(documents(spark, [f"some words {t} and more" for t in want])))
+    assert {t: found[i].labels for i, t in enumerate(want)} == want
+
+
 def test_archives_return_all_pages(spark, tmp_path):
     html = [None, "", "short", "short", "é" * 60, "é" * 60, "é" * 60, "z" * 99, "z" * 99, "WARC/1.1\r\n\r\n" * 20]
     pages = spark.createDataFrame([(i, f"http://h/{i}\r\nX: y" if i % 3 else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
