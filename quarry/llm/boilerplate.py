@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.set_join import similar_groups
 from quarry.llm.staging import staged
 
 #: Frequent lines that are broadcast at most (about 2 MB); more are joined.
@@ -20,27 +21,39 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _often(pages: Column, total: Column, max_ratio: float, min_pages: int) -> Column:
+    return (pages >= min_pages) & (pages > F.lit(max_ratio) * total)
+
+
 def frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
-    """``(site, line)`` for lines on more than ``max_ratio`` of a site's pages
-    and on ``min_pages`` at least. Pages with equal texts count once, so copies
-    of a page don't make its own lines frequent. Blank lines are left out."""
+    """``(site, line)`` for lines on more than ``max_ratio`` of a site's
+    different pages and on ``min_pages`` at least.
+
+    Pages with equal texts count once. So do the near copies of a page (linked by
+    five-word n-grams that are 80% alike) when a line's pages are counted, so
+    that copies don't make their own lines frequent. Blank lines are left out."""
     pages = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.xxhash64(text).alias("page"), F.split(text, "\n").alias("lines"))
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _line_key))
     # A row for the page itself (line null) gives the site's total in the same pass.
     each = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), keys)).alias("line")).distinct()
     counts = staged(each.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where((F.col("pages") >= min_pages) | F.col("line").isNull()), "line-counts")
     totals = counts.where("line is null").select("site", F.col("pages").alias("total"))
-    return counts.where("line is not null").join(totals, "site").where(F.col("pages") > F.lit(max_ratio) * F.col("total")).select("site", "line")
+    often = _often(F.col("pages"), F.col("total"), max_ratio, min_pages)
+    found = staged(counts.where("line is not null").join(totals, "site").where(often).select("site", "line", "total"), "seen-lines")
+    # Near copies can only lower a count, so only pages with such a line matter.
+    hits = staged(each.join(found, ["site", "line"]), "line-pages")
+    texts = docs.select(F.xxhash64(text).alias("doc_id"), F.col(text).alias("text")).join(hits.select(F.col("page").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    groups = similar_groups(staged(texts, "line-texts"), size=5, percent=80).select(F.col("doc_id").alias("page"), F.col("component_id").alias("group")).distinct()
+    different = hits.join(groups, "page").select("site", "line", "total", "group").distinct()
+    return different.groupBy("site", "line", "total").agg(F.count(F.lit(1)).alias("pages")).where(often).select("site", "line")
 
 
 def drop_frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """Remove frequent lines from every text and add ``dropped_lines``.
 
-    If frequent lines hold more than half of a page's characters, the page is
-    a near copy of others rather than a page with boilerplate, and it stays
-    whole. So no text becomes empty. Null texts stay null, a null site is a
-    site of its own, and other columns stay as they are; one that is named
-    ``dropped_lines`` is replaced. Equal rows stay equal rows.
+    A page that has only frequent lines becomes empty. Null texts stay null, a
+    null site is a site of its own, and other columns stay as they are; one that
+    is named ``dropped_lines`` is replaced. Equal rows stay equal rows.
     """
     found = staged(frequent_lines(docs, site, text, max_ratio, min_pages), "frequent-lines")
     rows = docs.withColumns({"__site": F.coalesce(F.col(site).cast("string"), F.lit("")), "__page": F.xxhash64(text)})
@@ -52,11 +65,10 @@ def drop_frequent_lines(docs: DataFrame, site: str = "source", text: str = "text
         hits = lines.join(found, (lines["__site"] == found["site"]) & (lines["line"] == found["line"])).groupBy("__site", "__page").agg(F.collect_set(lines["line"]).alias("__drop"))
         rows = rows.join(hits, ["__site", "__page"], "left")
     lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda x: ~F.array_contains("__drop", _line_key(x))), "\n")
-    rows = rows.withColumn("__kept", F.when(F.col("__drop").isNull(), F.col(text)).otherwise(kept))
-    cut = 2 * F.length("__kept") >= F.length(text)
-    rows = rows.withColumn("dropped_lines", F.when(cut & F.col("__drop").isNotNull(), F.size(lines) - F.size(F.split("__kept", "\n"))).otherwise(0))
-    return rows.withColumn(text, F.when(cut, F.col("__kept")).otherwise(F.col(text))).select(*[c for c in docs.columns if c != "dropped_lines"], "dropped_lines")
+    cut = F.col("__drop").isNotNull() & F.col(text).isNotNull()
+    rows = rows.withColumn("__kept", F.when(cut, F.filter(lines, lambda x: ~F.array_contains("__drop", _line_key(x)))))
+    rows = rows.withColumn("dropped_lines", F.when(cut, F.size(lines) - F.size("__kept")).otherwise(0))
+    return rows.withColumn(text, F.when(cut, F.array_join("__kept", "\n")).otherwise(F.col(text))).select(*[c for c in docs.columns if c != "dropped_lines"], "dropped_lines")
 
 
 def document_lines(spark, sf_dir: str) -> DataFrame:

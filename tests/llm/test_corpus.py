@@ -221,9 +221,21 @@ def test_only_lines_that_a_site_repeats_are_cut(spark):
     pages += [pages[0]] * 30 + [None, "", "menu of the site"]
     found = by_id(boilerplate.drop_frequent_lines(documents(spark, pages, dropped_lines=9), max_ratio=0.5))
     for i, t in enumerate(pages):
-        long_enough = i < 60 and i % 2 and 2 * (len(t) - 17) >= len(t)
-        assert found[i].text == (t[17:] if long_enough else t)
-        assert found[i].dropped_lines == int(bool(long_enough))
+        has_menu = i < 60 and i % 2
+        assert found[i].text == (t[17:] if has_menu else t)
+        assert found[i].dropped_lines == int(bool(has_menu))
+
+
+def test_short_pages_lose_their_menu_and_near_copies_keep_their_lines(spark):
+    menu = "home news shop about contact imprint privacy terms"
+    story = some_texts(40, seed=3, words=60)
+    lines = [" ".join(f"line{i}word{j}" for j in range(12)) for i in range(8)]
+    pages = [f"{menu}\n{t}" for t in story] + [f"{menu}\nsold out", menu]
+    copies = ["\n".join([*lines, f"copy {i}"]) for i in range(20)]
+    found = by_id(boilerplate.drop_frequent_lines(documents(spark, pages + copies, source="one")))
+    assert [found[i].text for i in range(len(pages))] == [*story, "sold out", ""]
+    assert all(found[i].dropped_lines == 1 for i in range(len(pages)))
+    assert [found[len(pages) + i].text for i in range(len(copies))] == copies
 
 
 def test_rule_counts_equal_plain_counts():
