@@ -15,6 +15,7 @@ from quarry.llm.staging import staged
 
 #: Frequent lines that are broadcast at most (about 2 MB); more are joined.
 _BROADCAST_LINES = 100_000
+_SMALL_SITE_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -22,12 +23,13 @@ def _line_key(line: Column) -> Column:
 
 
 def _often(pages: Column, total: Column, max_ratio: float, min_pages: int) -> Column:
-    return (pages >= min_pages) & (pages > F.lit(max_ratio) * total)
+    return (pages >= min_pages) & (pages > F.lit(max_ratio) * total) | (pages >= _SMALL_SITE_PAGES) & (2 * pages > total)
 
 
 def frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """``(site, line)`` for lines on more than ``max_ratio`` of a site's
-    different pages and on ``min_pages`` at least.
+    different pages and on ``min_pages`` at least; on a small site, for lines on
+    three pages or more that are over half of its pages.
 
     Pages with equal texts count once. So do the near copies of a page (linked by
     five-word n-grams that are 80% alike) when a line's pages are counted, so
@@ -36,7 +38,8 @@ def frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", ma
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _line_key))
     # A row for the page itself (line null) gives the site's total in the same pass.
     each = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), keys)).alias("line")).distinct()
-    counts = staged(each.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where((F.col("pages") >= min_pages) | F.col("line").isNull()), "line-counts")
+    least = min(min_pages, _SMALL_SITE_PAGES)
+    counts = staged(each.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where((F.col("pages") >= least) | F.col("line").isNull()), "line-counts")
     totals = counts.where("line is null").select("site", F.col("pages").alias("total"))
     often = _often(F.col("pages"), F.col("total"), max_ratio, min_pages)
     found = staged(counts.where("line is not null").join(totals, "site").where(often).select("site", "line", "total"), "seen-lines")

@@ -238,6 +238,13 @@ def test_short_pages_lose_their_menu_and_near_copies_keep_their_lines(spark):
     assert [found[len(pages) + i].text for i in range(len(copies))] == copies
 
 
+def test_small_sites_lose_lines_of_all_their_pages(spark):
+    story = some_texts(4, seed=8, words=60)
+    pages = [f"a menu\n{t}" for t in story]
+    found = by_id(boilerplate.drop_frequent_lines(documents(spark, pages, source="one")))
+    assert [found[i].text for i in range(4)] == story
+
+
 def test_rule_counts_equal_plain_counts():
     texts = ODD + ["a b c d e f g h " * 3 + "end", "# x\n# x\n\n\n y\ny", *some_texts(20)]
     found = quality_forest.rule_counts(None, pa.array(texts))
