@@ -46,13 +46,18 @@ def map_texts(
     return inputs.mapInArrow(run, schema)
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``__label``, the largest 0/1 label of each document."""
+    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("__label"))
+    return known.where("doc_id is not null")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Documents with their 0/1 label: up to ``per_class`` of each value, chosen
     by a hash of the id. The chosen ids are few by that bound, so they are
     broadcast and the documents aren't shuffled. A document with several
     labels takes the largest; rows without an id or a label are left out."""
-    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("__label"))
-    known = known.where("doc_id is not null").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = known_labels(labels, label).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     some = [known.where(F.col("__label") == v).orderBy(*order).limit(per_class) for v in (0, 1)]
     return docs.join(F.broadcast(some[0].unionByName(some[1])), "doc_id")

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quarry.llm.mapping import LETTERS, labelled_sample, map_texts
+from quarry.llm.mapping import LETTERS, known_labels, labelled_sample, map_texts
 from quarry.llm.words import mix, split
 
 _BUCKETS = 1 << 16
@@ -29,6 +30,7 @@ _DIM = 8
 _POOL = 4
 _TRAIN_WORDS = 20_000
 _BLOCK = 1 << 16
+_BINS = 1 << 10
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,48 +182,59 @@ def fit_classifier(texts: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray
     return model
 
 
-def calibrate_thresholds(score: np.ndarray, label: np.ndarray, lang: np.ndarray, least: int = 20) -> dict[str, float]:
+def calibrate_thresholds(counts: list[tuple[str | None, int, bool, int, int]], least: int = 20) -> dict[str, float]:
     """Per language, the threshold that misjudges the fewest labelled texts; the
     middle of the best range, so that scores near either side are safe.
-    Languages with under ``least`` texts of either label use 0.5."""
+
+    ``counts`` has rows of language, label, whether the model was trained on the
+    texts, score bin and number of texts. Only texts it wasn't trained on are
+    judged; they are weighted so that each label keeps its share among all
+    labelled texts of the language. Languages with under ``least`` texts of
+    either label to judge use 0.5."""
+    every: dict[str, np.ndarray] = {}
+    for lang, label, trained, place, n in counts:
+        if lang is not None:
+            every.setdefault(lang, np.zeros((2, 2, _BINS)))[int(trained), label, place] += n
     out = {}
-    for name in {x for x in lang if isinstance(x, str)}:
-        s, y = score[lang == name], label[lang == name]
-        if min((y == 1).sum(), (y == 0).sum()) < least:
+    for lang, seen in every.items():
+        judged = seen[0].sum(axis=1)
+        if judged.min() < least:
             continue
-        cuts = np.concatenate([[0.0], np.unique(s), [1.0]])
-        cuts = (cuts[1:] + cuts[:-1]) / 2
-        wrong = np.array([((s >= c) != (y == 1)).sum() for c in cuts])
-        best = np.flatnonzero(wrong == wrong.min())
-        out[name] = float(cuts[best[np.argmin(np.abs(cuts[best] - 0.5))]])
+        clean, toxic = seen[0] * (seen.sum(axis=(0, 2)) / judged)[:, None]
+        wrong = np.append(clean[::-1].cumsum()[::-1], 0) + np.append(0, toxic.cumsum())
+        best = np.flatnonzero(wrong <= wrong.min() + 1e-6)
+        runs = np.split(best, np.flatnonzero(np.diff(best) > 1) + 1)
+        out[lang] = min(((r[0] + r[-1]) / 2 / _BINS for r in runs), key=lambda x: abs(x - 0.5))
     return out
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ConvClassifier | None:
     """Train on labelled documents (``toxic`` 0 or 1): at most ``per_class`` of
-    each value, of up to 20,000 words each. A fifth of them sets the thresholds
-    by ``lang``. Returns None without documents of both labels."""
+    each value, of up to 20,000 words each. A fifth of the labels is never used
+    for this. All labelled documents that the model wasn't trained on set the
+    thresholds by ``lang``. Returns None without documents of both labels."""
     counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
-    sample = labelled_sample(docs, labels, "toxic", per_class)
+    aside = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(5)) == 0, F.lit(False))
+    sample = labelled_sample(docs, labels.where(~aside), "toxic", per_class)
 
     def buckets(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, object]:
         word, stem, first = word_buckets(texts)
         pack = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
         return {"word": pack(word), "stem": pack(stem), "n": np.diff(first).astype(np.int64)}
 
-    made = map_texts(sample, buckets, "word binary, stem binary, n long", keep=["doc_id", "__label", "lang"])
+    made = map_texts(sample, buckets, "word binary, stem binary, n long", keep=["doc_id", "__label"])
     rows = made.where(F.col("n") <= _TRAIN_WORDS).orderBy("doc_id").toPandas()
     label = rows["__label"].to_numpy()
     if len(set(label)) < 2:
         return None
     texts = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)) for a, b in zip(rows["word"], rows["stem"], strict=True)]
-    aside = np.arange(len(texts)) % 5 == 0
     share = counts.get(1, 0) / max(1, counts.get(0, 0) + counts.get(1, 0))
-    model = fit_classifier([t for t, a in zip(texts, aside, strict=True) if not a], label[~aside], share)
-    rest = [t for t, a in zip(texts, aside, strict=True) if a]
-    first = np.cumsum([0, *(len(t[0]) for t in rest)])
-    score = model.score(np.concatenate([t[0] for t in rest]), np.concatenate([t[1] for t in rest]), first)
-    model.thresholds = calibrate_thresholds(score, label[aside], rows["lang"].to_numpy()[aside])
+    model = fit_classifier(texts, label, share)
+    used = docs.sparkSession.createDataFrame([(x,) for x in sorted(set(rows["doc_id"].tolist()))], StructType([docs.schema["doc_id"]])).withColumn("trained", F.lit(True))
+    rated = rate_toxicity(docs.select("doc_id", "lang", "text").join(known_labels(labels, "toxic"), "doc_id"), model, ["doc_id", "lang", "__label"])
+    place = F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("place")
+    rated = rated.join(F.broadcast(used), "doc_id", "left").groupBy("lang", "__label", F.col("trained").isNotNull().alias("trained"), place).count()
+    model.thresholds = calibrate_thresholds([tuple(x) for x in rated.collect()])
     return model
 
 

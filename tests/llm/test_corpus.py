@@ -289,6 +289,21 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_thresholds_come_from_all_labels_outside_the_training_sample(spark):
+    good, bad = some_texts(200, words=40), [f"{t} insultword" for t in some_texts(200, seed=9, words=40)]
+    docs, labels = labelled(spark, good, bad, toxic=1)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 10 < 2, "fr").otherwise("en"))
+    assert set(toxicity.fit_toxicity(docs, labels, per_class=50).thresholds) == {"en", "fr"}
+
+
+def test_thresholds_keep_the_share_of_each_label():
+    # 1000 clean and 1000 toxic texts, but only 100 toxic ones are left to judge:
+    # 60 of them score like 300 clean ones.
+    counts = [("en", 0, False, 100, 700), ("en", 0, False, 500, 300), ("en", 1, True, 900, 900), ("en", 1, False, 500, 60), ("en", 1, False, 900, 40)]
+    assert 100 < toxicity.calibrate_thresholds(counts)["en"] * 1024 <= 500
+    assert toxicity.calibrate_thresholds([("en", 0, False, 100, 700), ("en", 1, False, 900, 19)]) == {}
+
+
 def test_licenses_are_found_with_a_few_changes(spark):
     mit = dict(license_scan.TEMPLATES[1:2])["mit"]
     changed = mit.replace("deal in the Software", "deal freely in the Software")
