@@ -16,16 +16,26 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quarry.llm.words import split
+from quarry.llm.words import byte_table, split
 
 #: Encodes different words (UTF-8) to a list of id arrays, None if unknown.
 Lookup = Callable[[list[bytes]], list[np.ndarray | None]]
 
+#: Only words of these bytes have the same ids in any case. Special tokens are
+#: written with others, and a letter can depend on a combining mark behind it.
+_PLAIN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789.,;:!?'\"()-"
+FOLDABLE = byte_table(_PLAIN)
+
 _SLOTS = 1 << 19
 _MOST_IDS = 4_000_000
 _AT_ONCE = 20_000
 
 
+def folds(word: bytes) -> bool:
+    """Whether the word has the same ids in any case."""
+    return not word.translate(None, _PLAIN)
+
+
 def tokenizer_json(path: str | None = None) -> str:
     """The tokenizer file's text, read where the job starts, so that only that
     machine needs the file. Default: word_bpe_49k.json in $TOKENIZER_DIR."""
@@ -96,7 +106,7 @@ class Encoder:
         """All ids, and where each text's begin. A null text has none."""
         if len(self.ids) > _MOST_IDS:
             self.clear()
-        words = split(texts, fold=True)
+        words = split(texts, fold=True, foldable=FOLDABLE)
         slot = words.hashes & np.uint64(_SLOTS - 1)
         entry = np.where(self.key[slot] == words.hashes, self.value[slot], -1)
         new = np.flatnonzero(entry < 0)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.mapping import map_texts
-from quarry.llm.subwords import Encoder, Merger, merger, ragged, tokenizer_json
+from quarry.llm.subwords import FOLDABLE, Encoder, Merger, folds, merger, ragged, tokenizer_json
 from quarry.llm.words import slices, split
 
 _LEAST = 8
@@ -28,12 +28,12 @@ _BLOCK_IDS = 1 << 17
 
 
 def frequent_words(docs: DataFrame, most: int = 65_536, text: str = "text") -> list[bytes]:
-    """The words (A-Z folded) to compile, most frequent first. Words are counted
+    """The words (A-Z folded where ids allow it) to compile, most frequent first. Words are counted
     over all texts in slices; one that a slice has under eight times isn't
     counted there. The choice affects speed only, never a result."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, text):
-            words = split(rows.column(0), fold=True)
+            words = split(rows.column(0), fold=True, foldable=FOLDABLE)
             hashes = np.sort(words.hashes)
             new = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] + np.uint64(1)))
             count = np.diff(new, append=len(hashes))
@@ -45,7 +45,7 @@ def frequent_words(docs: DataFrame, most: int = 65_536, text: str = "text") -> l
             hit = common[at] == words.hashes
             last[at[hit]] = np.flatnonzero(hit)
             data = words.data.tobytes()
-            made = [data[a:b].lower() for a, b in zip(words.starts[last].tolist(), words.ends[last].tolist(), strict=True)]
+            made = [w.lower() if folds(w) else w for w in (data[a:b] for a, b in zip(words.starts[last].tolist(), words.ends[last].tolist(), strict=True))]
             yield pa.RecordBatch.from_pydict({"word": pa.array(made, pa.binary()), "n": pa.array(count[count >= _LEAST])})
 
     counted = docs.select(text).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -116,14 +116,14 @@ class Lexicon:
         length = np.array([len(w) for w in words])
         start = np.cumsum(length) - length
         alive, state, place = np.arange(len(words)), np.full(len(words), self.root, np.uint32), np.zeros(len(words), np.int64)
-        step = 0
+        fold, step = np.array([folds(w) for w in words]), 0
         while len(alive):
             over = length[alive] == step
             for i, p in zip(alive[over & (self.final[state] > 0)], place[over & (self.final[state] > 0)], strict=True):
                 out[i] = self.ids[self.first[p] : self.first[p + 1]]
             alive, state, place = alive[~over], state[~over], place[~over]
             byte = data[start[alive] + step]
-            key = state << np.uint32(8) | np.where((byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint32)
+            key = state << np.uint32(8) | np.where(fold[alive] & (byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint32)
             edge = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             on = self.keys[edge] == key
             alive, place, state = alive[on], place[on] + self.adds[edge[on]], self.targets[edge[on]]

@@ -89,9 +89,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = False) -> Words:
+def split(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = False, foldable: np.ndarray | None = None) -> Words:
     """Find and hash the runs of bytes between separators in every row.
-    ``fold`` hashes A-Z as a-z."""
+    ``fold`` hashes A-Z as a-z, with ``foldable`` only in words that have no
+    other bytes than these."""
     data, offsets = text_bytes(column)
     inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -101,7 +102,12 @@ def split(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = False)
     closes = inside & edge[1:]
     closes[:-1] |= inside[:-1] & ~inside[1:]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), _hash(data, starts, ends, fold))
+    hashes = _hash(data, starts, ends, fold)
+    if fold and foldable is not None:
+        other = np.append(0, np.cumsum(~foldable[data]))
+        exact = other[ends] > other[starts]
+        hashes[exact] = _hash(data, starts[exact], ends[exact], False)
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
 def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:

@@ -164,6 +164,17 @@ def test_encoding_equals_the_library(spark):
         assert found[i].decoded_sha256 == hashlib.sha256(plain.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_words_that_differ_in_case_keep_their_own_ids(spark):
+    source = tokenizer_json()
+    plain = Tokenizer.from_str(source)
+    plain.no_truncation()
+    texts = ["<|ENDOFTEXT|> J\u030c The " * 9, "<|endoftext|> j\u030c the " * 9, "<|ENDOFTEXT|> <|endoftext|> j\u030c J\u030c THE"]
+    for order in (texts, texts[::-1]):
+        docs = documents(spark, order).coalesce(1)
+        found = by_id(transducer.encode_documents(docs, source, transducer.build_lexicon(docs, source)))
+        assert [found[i].ids for i in range(3)] == [plain.encode(t, add_special_tokens=False).ids for t in order]
+
+
 def test_packing_places_every_token_once(spark):
     texts, source = ODD + some_texts(150), tokenizer_json()
     rows = packing.pack_documents(documents(spark, texts), source, size=64).collect()
