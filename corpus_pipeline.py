@@ -54,9 +54,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest doc_id, of each group whose sets of
     five-word n-grams are linked by a similarity of 0.8 or more. Documents
-    without an id stay."""
-    copies = similar_groups(docs, size=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    without an id stay. Rows with the same doc_id and text count as one document
+    and one of them stays; different texts with the same doc_id are different
+    documents."""
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), size=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("component")).distinct()
+    rows = keyed.where("doc_id is not null").groupBy("__row").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    rows = staged(rows.join(groups, "__row"), "copy-rows")
+    first = rows.groupBy("component").agg(F.min(F.struct("id", "__row")).alias("first")).select(F.col("first.__row").alias("__row"))
+    left = keyed.join(rows.join(first, "__row", "left_anti").select("__row"), "__row", "left_anti")
+    again = rows.where("n > 1").select("__row")
+    once = left.join(again, "__row", "left_semi").dropDuplicates(["__row"])
+    return left.join(again, "__row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

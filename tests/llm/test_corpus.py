@@ -393,6 +393,14 @@ def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path):
     assert not left
 
 
+def test_near_copies_go_by_row_and_not_by_id(spark):
+    one, two, other = some_texts(3, seed=12, words=90)
+    rows = [(1, one), (1, one), (2, two), (5, two), (5, other), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, left)) == collections.Counter([(1, one), (2, two), (5, other), (None, one)])
+
+
 OPERATORS = {
     "groups": lambda d: set_join.similar_groups(d),
     "scores": lambda d: class_model.score_texts(d, F.lit(True), ["doc_id"]),
