@@ -32,9 +32,10 @@ MARKS = {
     "mit": ["mit"],
     "apache": ["apache"],
     "gnu": ["gnu"],
+    "mozilla": ["mozilla"],
     "creative commons": ["creative commons", "cc"],
-    "version 2": ["version 2", "license 2", "v2"],
-    "version 3": ["version 3", "license 3", "v3"],
+    "version 2": ["version 2", "license 2", "v2", "v 2"],
+    "version 3": ["version 3", "license 3", "v3", "v 3"],
     "noncommercial": ["noncommercial", "non commercial", "nc"],
     "sharealike": ["sharealike", "share alike", "sa"],
     "noderivatives": ["noderivatives", "noderivs", "no derivatives", "no derivs", "nd"],
@@ -69,6 +70,14 @@ _GNU = {
     "lgpl-3": ("Lesser General", "3"),
     "agpl-3": ("Affero General", "3"),
 }
+_GNU_TEXTS = {
+    "gpl-2": ("General", "2, June 1991"),
+    "gpl-3": ("General", "3, 29 June 2007"),
+    "lgpl-2": ("Library General", "2, June 1991"),
+    "lgpl-2.1": ("Lesser General", "2.1, February 1999"),
+    "lgpl-3": ("Lesser General", "3, 29 June 2007"),
+    "agpl-3": ("Affero General", "3, 19 November 2007"),
+}
 _GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal {} the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so{}"
 
 #: Public license notices and opening paragraphs, with their labels. The opening
@@ -84,7 +93,14 @@ TEMPLATES = [
     *((label, f"This work is licensed under a Creative Commons {name} 4.0 International License.") for label, (_, name) in _CREATIVE_COMMONS.items()),
     *((label, f"This work is licensed under the GNU {name} Public License, version {version}.") for label, (name, version) in _GNU.items()),
     *((label, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for label, (name, version) in _GNU.items()),
+    *((label, f"GNU {name} Public License Version {version} Copyright (C) Free Software Foundation, Inc.") for label, (name, version) in _GNU_TEXTS.items()),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl-2", "Mozilla Public License Version 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("cc0", "This work is marked with CC0 1.0 Universal."),
 ]
 
 _GRAM = 4
@@ -143,8 +159,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     """One row for each document: its words (letters and digits, A-Z folded),
     the places of exact phrases and their labels, the labels of both methods,
     and ``score``, the largest share of a template that was found (1 for an exact
-    phrase). A phrase that goes on as the name of a sibling license ("CC BY-NC"
-    in "CC BY-NC-SA") is in ``base_labels`` only.
+    phrase). ``labels`` holds all of ``base_labels``, also where a phrase goes on
+    as the name of a sibling license ("CC BY-NC" in "CC BY-NC-SA"), which is
+    then a label beside it.
 
     Null and empty texts have no words, no labels and score 0. Repeated rows are
     scanned and returned each. Only ``doc_id`` and ``text`` are read.
@@ -154,7 +171,6 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     known[hashes & np.uint64(0xFFFF)] = True
     names = list(phrases.values())
     exact = [_words(pa.array([p])).hashes for p in phrases]
-    siblings = [sibling_marks(x, templates) for x in names]
 
     def run(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, object]:
         words, n = _words(texts), len(texts)
@@ -165,13 +181,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             to = np.clip(place + step, 0, len(marks) - 1)
             return np.where((to == place + step) & (of[to] == of[place]), marks[to], 0)
 
-        places, label, named = [], [], []
+        places, label = [], []
         for i, phrase in enumerate(exact):
             hit = _phrase_places(words, phrase)
             places.append(hit)
             label.append(np.full(len(hit), i))
-            named.append(marks_at(hit, len(phrase)) & siblings[i] == 0 if len(hit) else np.zeros(0, bool))
-        place, label, named = np.concatenate(places), np.concatenate(label), np.concatenate(named)
+        place, label = np.concatenate(places), np.concatenate(label)
         row = of[place]
         start = place - words.first[row]
         low, high = np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
@@ -179,8 +194,6 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         np.maximum.at(high, row, start)
         mask = np.zeros(n, np.int64)
         np.bitwise_or.at(mask, row, 1 << label)
-        sure = np.zeros(n, np.int64)
-        np.bitwise_or.at(sure, row[named], 1 << label[named])
         # A run whose low bits no template run has can't join, so it stays here.
         found, at = windows(words, _GRAM)
         near = known[found & np.uint64(0xFFFF)]
@@ -197,13 +210,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             "first_word": pa.array(low, mask=none),
             "last_word": pa.array(high, mask=none),
             "mask": mask,
-            "sure": sure,
             "grams": lists(found.view(np.int64)),
             "places": lists((at - words.first[of[at]]).astype(np.int64)),
             "marks": lists(around),
         }
 
-    fields = "n_words long, n_base long, first_word long, last_word long, mask long, sure long, grams array<long>, places array<long>, marks array<long>"
+    fields = "n_words long, n_base long, first_word long, last_word long, mask long, grams array<long>, places array<long>, marks array<long>"
     read = staged(map_texts(docs, run, fields).withColumn("row", F.monotonically_increasing_id()), "license-grams")
 
     runs = read.select("row", F.explode(F.arrays_zip("grams", "places", "marks")).alias("g")).select("row", F.col("g.grams").alias("gram"), F.col("g.places").alias("place"), F.col("g.marks").alias("marks"))
@@ -223,8 +235,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     return read.join(good, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         joined(named("mask")).alias("base_labels"),
-        joined(F.concat(named("sure"), F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
-        F.when(F.col("sure") != 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
+        joined(F.concat(named("mask"), F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
+        F.when(F.col("mask") != 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
     )
 
 

@@ -3,11 +3,12 @@
 An Arrow string column is one run of UTF-8 bytes. Words, lines or other runs
 between separator bytes are found with array operations over that run, and
 each gets a 64-bit hash, so no Python code runs per word. Two different words
-share a hash with a chance of about one in 2**64 per pair.
+share a hash only by chance, about one in 2**64 per pair.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,8 +18,12 @@ import pyarrow.compute as pc
 
 #: Text bytes that are worked on at once; keeps a Python worker's memory small.
 SLICE_BYTES = 8 << 20
-_BLOCK = 1 << 17
-_FACTOR = 0x9E3779B97F4A7C15 | 1
+#: Odd numbers with well mixed bits.
+_PLACE, _LENGTH, _LEFT = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0xA24BAED4963EE407))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: Keeps the first 0 to 8 bytes of a little-endian 64-bit value.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -35,22 +40,14 @@ NEWLINE = byte_table(b"\n")
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits (a bijection)."""
-    x = np.asarray(x, np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(factor: int, n: int) -> np.ndarray:
-    out = np.full(n, factor, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
-_FOLDED = _EXACT.copy()
-_FOLDED[65:91] = _EXACT[97:123]
-_POWER = {n: (_powers(_FACTOR, n), _powers(pow(_FACTOR, -1, 1 << 64), n)) for n in (_BLOCK,)}
+    x = np.array(x, np.uint64, ndmin=1)
+    high = x >> np.uint64(30)
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        x ^= high
+        x *= np.uint64(factor)
+        np.right_shift(x, np.uint64(shift), out=high)
+    x ^= high
+    return x
 
 
 @dataclass
@@ -102,27 +99,31 @@ def split(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = False,
     closes = inside & edge[1:]
     closes[:-1] |= inside[:-1] & ~inside[1:]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = _hash(data, starts, ends, fold)
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), _hash(data, starts, ends, fold, foldable))
+
+
+def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool, foldable: np.ndarray | None) -> np.ndarray:
+    """Each 8-byte piece of a word is mixed with its place in the word; the sum
+    of the pieces is mixed with the word's length."""
+    length, at = ends - starts, starts
     if fold and foldable is not None:
         other = np.append(0, np.cumsum(~foldable[data]))
-        exact = other[ends] > other[starts]
-        hashes[exact] = _hash(data, starts[exact], ends[exact], False)
-    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
-
-
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
-    table, out, i = _FOLDED if fold else _EXACT, np.empty(len(starts), np.uint64), 0
-    while i < len(starts):
-        low = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, low + _BLOCK, "right")))
-        n = int(ends[j - 1] - low)
-        up, down = _POWER[_BLOCK] if n <= _BLOCK else (_powers(_FACTOR, n), np.ones(1, np.uint64))
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(table[data[low : low + n]] * up[:n], out=total[1:])
-        a, b = starts[i:j] - low, ends[i:j] - low
-        out[i:j] = (total[b] - total[a]) * down[a]
-        i = j
-    return mix(out)
+        at = np.where(other[ends] > other[starts], starts + len(data), starts)
+        data = np.concatenate([_LOWER[data], data])
+    elif fold:
+        data = _LOWER[data]
+    data = np.append(data, np.zeros(8, np.uint8))
+    pieces = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    total = mix(mix(pieces[at] & _FIRST_BYTES[np.minimum(length, 8)]) + _PLACE)
+    long = np.flatnonzero(length > 8)
+    if len(long):
+        more = (length[long] - 1) // 8
+        first = np.cumsum(more) - more
+        place = np.arange(first[-1] + more[-1]) - np.repeat(first, more) + 1
+        left = np.minimum(np.repeat(length[long], more) - 8 * place, 8)
+        piece = pieces[np.repeat(at[long], more) + 8 * place] & _FIRST_BYTES[left]
+        total[long] += np.add.reduceat(mix(mix(piece) + _PLACE * (place + 1).astype(np.uint64)), first)
+    return mix(total + _LENGTH * length.astype(np.uint64))
 
 
 def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -132,18 +133,35 @@ def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
+def join_runs(hashes: np.ndarray, size: int, longer: int) -> np.ndarray:
+    """From the hashes of all runs of ``size`` words, those of all runs of
+    ``longer`` words, up to twice as many: a run is told by its first and its
+    last ``size`` words."""
+    apart = longer - size
+    return mix(hashes[: len(hashes) - apart] * _LEFT + hashes[apart:])
+
+
+def lengths_up_to(size: int) -> list[int]:
+    """Run lengths from 1 to ``size``, each at most twice the one before."""
+    return [1] if size == 1 else [*lengths_up_to((size + 1) // 2), size]
+
+
+def inside_rows(words: Words, size: int) -> np.ndarray:
+    """The first words of all runs of ``size`` words that lie inside one row."""
+    n = max(0, len(words.hashes) - size + 1)
+    left = np.repeat(words.first[1:], words.counts)[:n] - np.arange(n)
+    return np.flatnonzero(left >= size)
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words that lie inside one row, and the
     index of each run's first word."""
-    n = len(words.hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.zeros(n, np.uint64)
-    for j in range(size):
-        total = total * np.uint64(_FACTOR) + words.hashes[j : j + n]
-    left = np.repeat(words.first[1:], words.counts)[:n] - np.arange(n)
-    at = np.flatnonzero(left >= size)
-    return mix(total[at]), at
+    at, hashes = inside_rows(words, size), words.hashes
+    if not len(at):
+        return np.zeros(0, np.uint64), at
+    for shorter, longer in itertools.pairwise(lengths_up_to(size)):
+        hashes = join_runs(hashes, shorter, longer)
+    return mix(hashes[at]), at
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
