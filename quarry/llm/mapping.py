@@ -15,6 +15,9 @@ from quarry.llm.words import SLICE_BYTES, slices
 #: Letters and digits of any script; every other ASCII byte separates words.
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
+#: Rows in one batch of ``flat_map_texts``.
+_ROWS = 1 << 16
+
 
 def map_texts(
     docs: DataFrame,
@@ -46,6 +49,21 @@ def map_texts(
     return inputs.mapInArrow(run, schema)
 
 
+def flat_map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch, pa.Array], dict[str, object]], fields: str, keep: Sequence[str] = (), text: str = "text") -> DataFrame:
+    """Rows made from texts, any number from each: ``function`` gets a slice of
+    rows with the ``keep`` columns and their texts, and returns one array per
+    field of the DDL string ``fields``, all of one length."""
+    schema = StructType.fromDDL(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "__text"):
+            made = function(rows, rows.column(rows.schema.get_field_index("__text")))
+            columns = {f: made[f] if isinstance(made[f], pa.Array) else pa.array(made[f]) for f in schema.names}
+            yield from pa.Table.from_pydict(columns).to_batches(max_chunksize=_ROWS)
+
+    return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(run, schema)
+
+
 def known_labels(labels: DataFrame, label: str) -> DataFrame:
     """``doc_id`` and ``__label``, the largest 0/1 label of each document."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("__label"))

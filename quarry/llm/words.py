@@ -91,7 +91,11 @@ def split(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = False,
     ``fold`` hashes A-Z as a-z, with ``foldable`` only in words that have no
     other bytes than these."""
     data, offsets = text_bytes(column)
-    inside = ~separators[data]
+    return runs(data, offsets, ~separators[data], fold, foldable)
+
+
+def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: bool = False, foldable: np.ndarray | None = None) -> Words:
+    """The same for the runs of bytes that are ``inside`` a word."""
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     opens = inside & edge[:-1]
@@ -102,6 +106,11 @@ def split(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = False,
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), _hash(data, starts, ends, fold, foldable))
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool, foldable: np.ndarray | None) -> np.ndarray:
     """Each 8-byte piece of a word is mixed with its place in the word; the sum
     of the pieces is mixed with the word's length."""
