@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.llm.mapping import LETTERS, known_labels, labelled_sample, map_texts
+from quarry.llm.staging import staged
 from quarry.llm.words import mix, split
 
 _BUCKETS = 1 << 16
@@ -84,6 +85,7 @@ class ConvClassifier:
     output: np.ndarray
     bias: np.ndarray
     thresholds: dict[str, float] = field(default_factory=dict)
+    trained_on: list = field(default_factory=list)
 
     def pool(self, word: np.ndarray, stem: np.ndarray, text: np.ndarray) -> Pooled:
         """Slide all filters over padded texts; ``text`` is -1 at padding."""
@@ -211,8 +213,7 @@ def calibrate_thresholds(counts: list[tuple[str | None, int, bool, int, int]], l
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ConvClassifier | None:
     """Train on labelled documents (``toxic`` 0 or 1): at most ``per_class`` of
     each value, of up to 20,000 words each. A fifth of the labels is never used
-    for this. All labelled documents that the model wasn't trained on set the
-    thresholds by ``lang``. Returns None without documents of both labels."""
+    for this. Returns None without documents of both labels."""
     counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
     aside = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(5)) == 0, F.lit(False))
     sample = labelled_sample(docs, labels.where(~aside), "toxic", per_class)
@@ -230,14 +231,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> C
     texts = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)) for a, b in zip(rows["word"], rows["stem"], strict=True)]
     share = counts.get(1, 0) / max(1, counts.get(0, 0) + counts.get(1, 0))
     model = fit_classifier(texts, label, share)
-    used = docs.sparkSession.createDataFrame([(x,) for x in sorted(set(rows["doc_id"].tolist()))], StructType([docs.schema["doc_id"]])).withColumn("trained", F.lit(True))
-    rated = rate_toxicity(docs.select("doc_id", "lang", "text").join(known_labels(labels, "toxic"), "doc_id"), model, ["doc_id", "lang", "__label"])
-    place = F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("place")
-    rated = rated.join(F.broadcast(used), "doc_id", "left").groupBy("lang", "__label", F.col("trained").isNotNull().alias("trained"), place).count()
-    model.thresholds = calibrate_thresholds([tuple(x) for x in rated.collect()])
+    model.trained_on = sorted(set(rows["doc_id"].tolist()))
     return model
 
 
+def language_thresholds(rated: DataFrame, labels: DataFrame, trained_on: list) -> dict[str, float]:
+    """Thresholds by ``lang`` from the scores of all labelled documents that the
+    model wasn't trained on. ``rated`` has doc_id, lang and score."""
+    used = rated.sparkSession.createDataFrame([(x,) for x in trained_on], StructType([rated.schema["doc_id"]])).withColumn("trained", F.lit(True))
+    place = F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("place")
+    known = rated.select("doc_id", "lang", "score").join(known_labels(labels, "toxic"), "doc_id").join(F.broadcast(used), "doc_id", "left")
+    counts = known.groupBy("lang", "__label", F.col("trained").isNotNull().alias("trained"), place).count()
+    return calibrate_thresholds([tuple(x) for x in counts.collect()])
+
+
 def rate_toxicity(docs: DataFrame, model: ConvClassifier | None, keep: list[str]) -> DataFrame:
     """Add ``score``, from 0 to 1, to the ``keep`` columns of every document.
 
@@ -261,6 +268,19 @@ def toxic_verdict(score: Column, lang: Column, model: ConvClassifier | None) ->
     return score >= limit
 
 
+def judge_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str], per_class: int = 3000) -> DataFrame:
+    """Add ``score`` and ``toxic``, true from the threshold of the document's
+    language, to the ``keep`` columns, which must hold ``doc_id`` and ``lang``.
+
+    Every text is scored once; the scores are written and set the thresholds.
+    """
+    model = fit_toxicity(docs, labels, per_class)
+    rated = staged(rate_toxicity(docs, model, keep), "toxicity-scores")
+    if model:
+        model.thresholds = language_thresholds(rated, labels, model.trained_on)
+    return rated.withColumn("toxic", toxic_verdict(F.col("score"), F.col("lang"), model))
+
+
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
     """True for the ids of one fold; a null id is in the training part."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
@@ -270,12 +290,10 @@ def document_toxicity(spark, sf_dir: str) -> DataFrame:
     """Score every document with a model that saw none of the held-out labels."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    model = fit_toxicity(docs, labels)
-    rated = rate_toxicity(docs, model, ["doc_id", "lang"])
-    return rated.select(
+    return judge_toxicity(docs, labels, ["doc_id", "lang"]).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        toxic_verdict(F.col("score"), F.col("lang"), model).alias("toxic"),
+        "toxic",
     )
