@@ -18,13 +18,13 @@ from quarry.llm.quality_forest import fit_quality, rate_quality
 from quarry.llm.set_join import similar_groups
 from quarry.llm.staging import staged
 from quarry.llm.subwords import tokenizer_json
-from quarry.llm.toxicity import fit_toxicity, rate_toxicity, toxic_verdict
+from quarry.llm.toxicity import judge_toxicity
 
 
 def _keep(docs: DataFrame, rate: Callable[[DataFrame, list[str]], DataFrame], good: Column) -> DataFrame:
     """The documents whose rating is good, with their own columns; these are
     renamed meanwhile, so that none can clash with a rating's."""
-    names = {c: f"__{c}" for c in docs.columns if c not in ("text", "lang")}
+    names = {c: f"__{c}" for c in docs.columns if c not in ("doc_id", "text", "lang")}
     rated = docs.withColumnsRenamed(names)
     kept = rate(rated, rated.columns).where(good).select(*rated.columns)
     return kept.withColumnsRenamed({v: k for k, v in names.items()})
@@ -32,8 +32,8 @@ def _keep(docs: DataFrame, rate: Callable[[DataFrame, list[str]], DataFrame], go
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold of their language."""
-    model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _keep(docs, lambda d, keep: rate_toxicity(d, model, keep), ~toxic_verdict(F.col("score"), F.col("lang"), model))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return _keep(docs, lambda d, keep: judge_toxicity(d, labels, keep), ~F.col("toxic"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
