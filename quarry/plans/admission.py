@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import admission
+from quarry.operators import admission, limiters
 from quarry.session import apply_session_defaults, scratch_path
 from quarry.sources.tables import read_table
 
@@ -58,3 +58,25 @@ def run_request_admission(
 
 def request_admission_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_request_admission(spark, base_dir).decisions
+
+
+@dataclass
+class LimiterReplay:
+    decisions: DataFrame
+    comparison: DataFrame
+    out_dir: str
+
+
+def run_limiter_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_requests: int = 5, window_size: int = 10) -> LimiterReplay:
+    """Replay the access log under three limiters; write every decision and the
+    comparison made from them."""
+    out_dir = out_dir or scratch_path(spark, "limiter_replay")
+    limiters.replay_limiters(_requests(spark, base_dir), max_requests, window_size).write.mode("overwrite").parquet(f"{out_dir}/decisions")
+    decisions = spark.read.parquet(f"{out_dir}/decisions")
+    limiters.compare_limiters(decisions).write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    return LimiterReplay(decisions, spark.read.parquet(f"{out_dir}/comparison"), out_dir)
+
+
+def limiter_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each limiter would have denied, and the bursts it lets through."""
+    return run_limiter_replay(spark, base_dir).comparison
