@@ -167,8 +167,12 @@ def _purchase_label(with_count: bool) -> FeatureGroup:
     return FeatureGroup(aggs, outputs)
 
 
-def _primary_attributes() -> FeatureGroup:
-    aggs = [F.mode(F.col(src), deterministic=True).alias(out) for src, out in PRIMARY_ATTRIBUTES]
+def _primary_attributes(nulls_count: bool = False) -> FeatureGroup:
+    if nulls_count:
+        # A struct is never null; null values sort last among ties.
+        aggs = [F.mode(F.struct(F.col(src).isNull(), F.col(src).alias("v")), deterministic=True)["v"].alias(out) for src, out in PRIMARY_ATTRIBUTES]
+    else:
+        aggs = [F.mode(F.col(src), deterministic=True).alias(out) for src, out in PRIMARY_ATTRIBUTES]
     return FeatureGroup(aggs, [F.col(out) for _, out in PRIMARY_ATTRIBUTES])
 
 
@@ -244,16 +248,31 @@ def purchase_label(events: DataFrame, keys: list[str] | None = None) -> DataFram
     return aggregate_groups(events, keys or ["user_id"], [_purchase_label(with_count=True)])
 
 
-def primary_attributes(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Most frequent device, browser, referral and OS; ties to the lowest value."""
-    return aggregate_groups(events, keys or ["user_id"], [_primary_attributes()])
+def primary_attributes(events: DataFrame, keys: list[str] | None = None, nulls_count: bool = False) -> DataFrame:
+    """Most frequent device, browser, referral and OS; ties to the lowest value.
+    With ``nulls_count``, null is a value too, the last among ties."""
+    return aggregate_groups(events, keys or ["user_id"], [_primary_attributes(nulls_count)])
+
 
+def conversion_by_segment(events: DataFrame) -> DataFrame:
+    """Purchase rate by users' most frequent device, browser, referral source and
+    system: ``attribute, value, users, purchasers, purchase_rate``. Users whose
+    attribute is mostly unknown are a segment with a null value, so the users of
+    an attribute add up to all users."""
+    users = aggregate_groups(events, ["user_id"], [_primary_attributes(nulls_count=True), _purchase_label(with_count=False)])
+    each = F.explode(F.array(*[F.struct(F.lit(src).alias("attribute"), F.col(out).alias("value")) for src, out in PRIMARY_ATTRIBUTES])).alias("x")
+    rate = (F.col("purchasers") / F.col("users")).alias("purchase_rate")
+    counts = users.select("did_purchase", each).groupBy("x.attribute", "x.value").agg(F.count(F.lit(1)).alias("users"), F.sum("did_purchase").alias("purchasers"))
+    return counts.select("attribute", "value", "users", "purchasers", rate)
 
-def user_features(events: DataFrame, keys: list[str] | None = None, distinct: str = "exact") -> DataFrame:
+
+def user_features(events: DataFrame, keys: list[str] | None = None, distinct: str = "set") -> DataFrame:
     """The 29-column purchase feature table (key columns first), one aggregate.
 
-    ``distinct="set"`` counts distinct values as the size of their set, the
-    form a streaming aggregate accepts."""
+    Distinct products are counted as the size of a user's set of products, which
+    the catalog bounds, so events are shuffled once, by user; streams accept this
+    form too. ``distinct="exact"`` groups by user and product first, for catalogs
+    too large to hold a user's products in memory."""
     keys = keys or ["user_id"]
     groups = [
         _event_type_counts(),
@@ -388,3 +407,13 @@ MEMBER_MAJORITY_FLAG_SQL = _feature_subset_sql(["is_member"])
 FUNNEL_RATIOS_SQL = _feature_subset_sql(["add_to_cart_ratio", "search_to_cart_ratio"])
 PURCHASE_LABEL_SQL = _feature_subset_sql(["purchase_count", "did_purchase"])
 PRIMARY_ATTRIBUTES_SQL = _feature_subset_sql([out for _, out in PRIMARY_ATTRIBUTES])
+
+# DuckDB statement of the segments over the ``shop_topic`` envelope table.
+CONVERSION_BY_SEGMENT_SQL = _with_decoded(f"""
+WITH e AS (SELECT * FROM shop_events WHERE user_id IS NOT NULL),
+u AS (SELECT user_id, max((event_type IS NOT DISTINCT FROM 'purchase')::INT) AS bought FROM e GROUP BY user_id),
+c AS ({" UNION ALL ".join(f"SELECT '{src}' AS attribute, user_id, {src} AS value, count(*) AS n FROM e GROUP BY ALL" for src, _ in PRIMARY_ATTRIBUTES)}),
+b AS (SELECT *, row_number() OVER (PARTITION BY attribute, user_id ORDER BY n DESC, value ASC NULLS LAST) AS place FROM c)
+SELECT attribute, value, count(*) AS users, CAST(sum(bought) AS BIGINT) AS purchasers, sum(bought) / count(*) AS purchase_rate
+FROM b JOIN u USING (user_id) WHERE place = 1 GROUP BY attribute, value
+""")

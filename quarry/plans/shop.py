@@ -75,3 +75,7 @@ def purchase_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def primary_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.primary_attributes(shop_events(spark, base_dir))
+
+
+def conversion_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.conversion_by_segment(shop_events(spark, base_dir))
