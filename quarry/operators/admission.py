@@ -49,12 +49,12 @@ def _with_key_cols(df: DataFrame, keys: list[str]) -> DataFrame:
     return df
 
 
-def _ranked(requests: DataFrame, keys: list[str], window_size: int) -> DataFrame:
-    """Distinct requests with t, aligned window index ``a`` and rank ``r``
+def _ranked(requests: DataFrame, keys: list[str], window_size: int, more: list[str] | None = None) -> DataFrame:
+    """Distinct requests with the ``more`` columns, t, aligned window index ``a`` and rank ``r``
     inside (key, a) by (ts, request_id)."""
     if window_size < 1:
         raise ValueError("window_size must be at least 1 second")
-    base = _with_key_cols(requests.select(*keys, "request_id", "ts"), keys)
+    base = _with_key_cols(requests.select(*keys, "request_id", "ts", *(more or [])), keys)
     t = F.unix_seconds(F.col("ts"))
     base = base.withColumn("__t", t).withColumn("__a", F.floor(t / F.lit(window_size)).cast("bigint"))
     kc = _key_cols(keys)
@@ -208,6 +208,16 @@ def admission_summary(decisions: DataFrame, keys: list[str] | None = None, max_r
     )
 
 
+def admission_by_path(requests: DataFrame, max_requests: int = 5, window_size: int = 10) -> DataFrame:
+    """Per path (without its query), method (upper case) and window: how many
+    requests were allowed and denied. The quota still counts per client."""
+    ranked = _ranked(requests, DEFAULT_KEYS, window_size, ["path", "method"])
+    start = F.col("__a") * F.lit(window_size)
+    allowed = F.col("__r") <= max_requests
+    where = [F.substring_index("path", "?", 1).alias("path"), F.upper("method").alias("method"), F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + window_size).alias("window_end")]
+    return ranked.groupBy(*where).agg(F.count_if(allowed).alias("allowed"), F.count_if(~allowed).alias("denied"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``api_requests`` (client keys, 5 per 10 seconds).
 # ---------------------------------------------------------------------------
@@ -230,6 +240,13 @@ SELECT client_id, window_start, max(window_end) AS window_end,
 FROM ({FIXED_WINDOW_ADMIT_SQL}) d GROUP BY client_id, window_start
 """
 
+ADMISSION_BY_PATH_SQL = f"""
+SELECT split_part(path, '?', 1) AS path, upper(method) AS method, window_start, window_end,
+       count(*) FILTER (WHERE allowed) AS allowed, count(*) FILTER (WHERE NOT allowed) AS denied
+FROM ({FIXED_WINDOW_ADMIT_SQL}) d JOIN (SELECT DISTINCT request_id, path, method FROM api_requests) p USING (request_id)
+GROUP BY ALL
+"""
+
 
 def _inclusive_fold_sql(partition: str, max_requests: int = 5, size: int = 10) -> str:
     """The coded rolling rule as a sequential fold (recursive CTE) per key."""

@@ -31,6 +31,11 @@ def admission_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return admission.admission_summary(decisions, ["client_id"], 5)
 
 
+def admission_by_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which endpoints hit the limit of 5 requests per client and 10 seconds."""
+    return admission.admission_by_path(_requests(spark, base_dir), 5, 10)
+
+
 @dataclass
 class AdmissionRun:
     decisions: DataFrame

@@ -27,6 +27,7 @@ CASES = {
     "fixed_window_admit": (admission.fixed_window_admit, admission_ops.FIXED_WINDOW_ADMIT_SQL),
     "fixed_window_admit_inclusive": (admission.fixed_window_admit_inclusive,
                                      admission_ops.FIXED_WINDOW_ADMIT_INCLUSIVE_SQL),
+    "admission_by_path": (admission.admission_by_path, admission_ops.ADMISSION_BY_PATH_SQL),
     "asset_risk_report": (markets.asset_risk_report, risk.ASSET_RISK_REPORT_SQL),
     "capm_summary": (markets.capm_summary, risk.CAPM_SUMMARY_SQL),
     "load_prices": (markets.load_prices, returns.LOAD_PRICES_SQL),
