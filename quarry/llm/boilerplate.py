@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.set_join import similar_groups
 from quarry.llm.staging import staged
 
-#: Frequent lines that are broadcast at most (about 2 MB); more are joined.
-_BROADCAST_LINES = 100_000
+#: Frequent lines that are broadcast at most (well under 1 MB); more are joined.
+_BROADCAST_LINES = 10_000
 _SMALL_SITE_PAGES = 3
 
 
@@ -26,14 +25,15 @@ def _often(pages: Column, total: Column, max_ratio: float, min_pages: int) -> Co
     return (pages >= min_pages) & (pages > F.lit(max_ratio) * total) | (pages >= _SMALL_SITE_PAGES) & (2 * pages > total)
 
 
-def frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
+def frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``(site, line)`` for lines on more than ``max_ratio`` of a site's
     different pages and on ``min_pages`` at least; on a small site, for lines on
     three pages or more that are over half of its pages.
 
-    Pages with equal texts count once. So do the near copies of a page (linked by
-    five-word n-grams that are 80% alike) when a line's pages are counted, so
-    that copies don't make their own lines frequent. Blank lines are left out."""
+    Pages with equal texts count once, so exact copies don't make their own lines
+    frequent. Pages that differ in anything count each: if near copies of a page
+    are more than ``max_ratio`` of a site, the lines they share are frequent.
+    Blank lines are left out."""
     pages = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.xxhash64(text).alias("page"), F.split(text, "\n").alias("lines"))
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _line_key))
     # A row for the page itself (line null) gives the site's total in the same pass.
@@ -42,16 +42,10 @@ def frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", ma
     counts = staged(each.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where((F.col("pages") >= least) | F.col("line").isNull()), "line-counts")
     totals = counts.where("line is null").select("site", F.col("pages").alias("total"))
     often = _often(F.col("pages"), F.col("total"), max_ratio, min_pages)
-    found = staged(counts.where("line is not null").join(totals, "site").where(often).select("site", "line", "total"), "seen-lines")
-    # Near copies can only lower a count, so only pages with such a line matter.
-    hits = staged(each.join(found, ["site", "line"]), "line-pages")
-    texts = docs.select(F.xxhash64(text).alias("doc_id"), F.col(text).alias("text")).join(hits.select(F.col("page").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    groups = similar_groups(staged(texts, "line-texts"), size=5, percent=80).select(F.col("doc_id").alias("page"), F.col("component_id").alias("group")).distinct()
-    different = hits.join(groups, "page").select("site", "line", "total", "group").distinct()
-    return different.groupBy("site", "line", "total").agg(F.count(F.lit(1)).alias("pages")).where(often).select("site", "line")
+    return counts.where("line is not null").join(totals, "site").where(often).select("site", "line")
 
 
-def drop_frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """Remove frequent lines from every text and add ``dropped_lines``.
 
     A page that has only frequent lines becomes empty. Null texts stay null, a
