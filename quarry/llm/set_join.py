@@ -180,7 +180,7 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
             plans[band] = allocate(apart, (bounds[band] + largest) / 2, count + counts.get(band - 1, 0))
 
     met = _meetings(docs, size, percent, plans)
-    shared = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = staged(met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
     met = staged(met.join(shared, "key"), "shared-segments").distinct()
     # Similar sets share more segments than a set ignores. All sets order them
     # alike, so the rarest that two sets share is kept by both.
