@@ -8,7 +8,6 @@ its ids are then copied with array operations.
 from __future__ import annotations
 
 import functools
-import json
 import os
 from collections.abc import Callable
 
@@ -28,7 +27,8 @@ FOLDABLE = byte_table(_PLAIN)
 
 _SLOTS = 1 << 19
 _MOST_IDS = 4_000_000
-_AT_ONCE = 20_000
+#: Words merged at once; the tokenizer keeps much more than ids for each.
+_AT_ONCE = 5_000
 
 
 def folds(word: bytes) -> bool:
@@ -45,7 +45,9 @@ def tokenizer_json(path: str | None = None) -> str:
 
 @functools.lru_cache(maxsize=1)
 def merger(source: str) -> Merger:
-    """The worker's tokenizer; it is parsed once per process."""
+    """The worker's tokenizer; it is parsed once per process. Spark runs a worker
+    for each core, so the tokenizer starts no threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Merger(source)
 
 
@@ -56,25 +58,12 @@ class Merger:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = {t["content"]: t["id"] for t in json.loads(source)["added_tokens"]}
 
     def __call__(self, words: list[bytes]) -> list[np.ndarray]:
-        """Words are joined by a special token, whose id parts their ids again;
-        words that hold a special token themselves are encoded alone."""
-        mark, cut = next(iter(self.special.items()))
-        out: list[np.ndarray | None] = [None] * len(words)
-        names = [s.encode() for s in self.special]
-        plain = [i for i, w in enumerate(words) if not any(s in w for s in names)]
-        for a in range(0, len(plain), _AT_ONCE):
-            part = plain[a : a + _AT_ONCE]
-            text = f" {mark} ".join(words[i].decode() for i in part)
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            pieces = np.flatnonzero(ids == cut)
-            for i, x, y in zip(part, np.append(0, pieces + 1), np.append(pieces, len(ids)), strict=True):
-                out[i] = ids[x:y]
-        for i, ids in enumerate(out):
-            if ids is None:
-                out[i] = np.array(self.tokenizer.encode(words[i].decode(), add_special_tokens=False).ids, np.uint32)
+        out: list[np.ndarray] = []
+        for i in range(0, len(words), _AT_ONCE):
+            made = self.tokenizer.encode_batch_fast([w.decode() for w in words[i : i + _AT_ONCE]], add_special_tokens=False)
+            out += [np.array(x.ids, np.uint32) for x in made]
         return out
 
 
