@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that are worked on at once; keeps a Python worker's memory small.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Odd numbers with well mixed bits.
 _PLACE, _LENGTH, _LEFT = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0xA24BAED4963EE407))
 _LOWER = np.arange(256, dtype=np.uint8)
