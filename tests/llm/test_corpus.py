@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quarry.llm import boilerplate, class_model, components, inner_products, license_scan, packing, quality_forest, set_join, toxicity, transducer, warc
 from quarry.llm.subwords import tokenizer_json
+from quarry.llm.words import split
 
 SPACE = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " \n\t ", "one", "Ä ö ü 　 ß", "a\0b c", "x " * 3000, "<|endoftext|> a<|endoftext|>b", "The THE the"]
@@ -102,8 +103,33 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_ngrams():
 
 
 def test_one_ngram_is_left_out_where_that_is_cheaper():
-    assert set_join.allocate(481, 1950, 10**9).loose > 0
-    assert set_join.allocate(50, 500, 1000).loose == 0
+    # Leaving out any n-gram of a segment costs a hash for each, which only pays
+    # where very large sets would meet by chance.
+    assert set_join.allocate(22_222, 100_000, 10**6).loose > 0
+    assert set_join.allocate(222, 1000, 10**6).loose == set_join.allocate(50, 500, 1000).loose == 0
+
+
+@pytest.mark.parametrize("n", [30, 200, 1000])
+def test_sets_meet_in_segments_with_one_ngram_left_out(n):
+    apart = set_join.most_apart(2 * n, 80)
+    plan = set_join.Segments(exact=1, loose=(apart + 1) // 2, empty=0, drop=0)
+    draw = np.random.default_rng(n)
+    for _ in range(60):
+        a = draw.integers(0, 2**63, n, dtype=np.uint64)
+        b = np.concatenate([a[apart // 2 :], draw.integers(0, 2**63, apart // 2, dtype=np.uint64)])
+        keys = [set(set_join.segment_hashes(np.sort(x), np.array([0, n]), 7, plan)[0].tolist()) for x in (a, b)]
+        assert keys[0] & keys[1]
+
+
+def test_words_that_a_polynomial_hash_confuses_are_different(spark):
+    turn = lambda a, b: "".join(b if i.bit_count() % 2 else a for i in range(1024))
+    one, other = turn("a", "b"), turn("b", "a")
+    assert len(set(split(pa.array([one, other])).hashes.tolist())) == 2
+    groups = by_id(set_join.similar_groups(documents(spark, [one, other, one]), 3, 90))
+    assert [groups[i].component_id for i in range(3)] == [0, 1, 0]
+    assert quality_forest.rule_counts(None, pa.array([f"{one}\n{other}"]))["n_dup_lines"].tolist() == [0]
+    words = [turn(one, other), turn(other, one)]
+    assert len(set(split(pa.array(words)).hashes.tolist())) == 2
 
 
 def test_components_of_chains_and_stars(spark):
