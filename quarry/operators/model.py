@@ -278,10 +278,16 @@ def path_exists(spark: SparkSession, name: str) -> bool:
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def request_inputs(requests: DataFrame, layout: FeatureLayout, body: str = "body") -> DataFrame:
+#: Text that is itself a number as JSON writes it.
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+
+
+def request_inputs(
+    requests: DataFrame, layout: FeatureLayout, body: str = "body", number_text: str = NUMBER_PATTERN
+) -> DataFrame:
     """Model inputs read by name from a JSON request body. Numbers, or text
-    holding a number, count as numbers; anything else as 0 (through the
-    design matrix). Category fields must be JSON strings. Adds ``__valid``."""
+    that matches ``number_text``, count as numbers; anything else as 0 (through
+    the design matrix). Category fields must be JSON strings. Adds ``__valid``."""
     from quarry.functions.json_fields import is_json_object, json_field, parse_json
 
     parsed = requests.withColumn("__doc", parse_json(F.col(body)))
@@ -290,7 +296,7 @@ def request_inputs(requests: DataFrame, layout: FeatureLayout, body: str = "body
     for c in layout.numeric:
         num = json_field(F.col("__doc"), c, "number", "double")
         text = json_field(F.col("__doc"), c, "text", "string")
-        cols.append(F.coalesce(num, F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))).alias(c))
+        cols.append(F.coalesce(num, F.when(text.rlike(number_text), text.try_cast("double"))).alias(c))
     for c in CATEGORY_COLUMNS:
         cols.append(json_field(F.col("__doc"), c, "text", "string").alias(c))
     keep = [c for c in requests.columns if c != body]

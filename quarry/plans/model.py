@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import evaluation, features, model
+from quarry.operators import drift, evaluation, features, model
 from quarry.plans.shop import shop_events
 from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.tables import read_table
@@ -262,3 +262,38 @@ def score_requests_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = model.score_requests(requests, versions, t.model, t.layout)
     scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
+
+
+@dataclass
+class DriftRun:
+    """The drift table as written, and each model's requests with an unreadable
+    body; the folder also holds the counted ``values``."""
+
+    drift: DataFrame
+    invalid: dict[str, int]
+    out_dir: str
+
+
+def run_scoring_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DriftRun:
+    """Compare the inputs of all scoring requests with the user features that
+    models learn from. Messages and request bodies are read once."""
+    out_dir = out_dir or scratch_path(spark, "scoring_drift")
+    numeric, texts = list(model.NUMERIC_INPUTS), list(model.CATEGORY_COLUMNS)
+    learned = model.select_model_inputs(features.user_features(shop_events(spark, base_dir)))
+    requests = read_table(spark, base_dir, "scoring_requests").select("model_name", "body")
+    asked = model.request_inputs(requests, model.FeatureLayout(tuple(numeric), ()), number_text=model.JSON_NUMBER_PATTERN)
+    counts = drift.count_values(learned, numeric, texts).unionByName(
+        drift.count_values(asked, numeric, texts, F.col("model_name"), F.col("__valid"))
+    )
+    drift.deal_in_order(counts).write.mode("overwrite").parquet(f"{out_dir}/values")
+    counts = spark.read.parquet(f"{out_dir}/values")
+    drift.input_drift(counts, numeric + texts).write.mode("overwrite").parquet(f"{out_dir}/drift")
+    drift.invalid_bodies(counts).write.mode("overwrite").parquet(f"{out_dir}/invalid_bodies")
+    invalid = {r.model_name: r.invalid for r in spark.read.parquet(f"{out_dir}/invalid_bodies").collect()}
+    _LOG.info("requests with an unreadable body, by model: %s", invalid)
+    return DriftRun(spark.read.parquet(f"{out_dir}/drift"), invalid, out_dir)
+
+
+def scoring_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model's requests are from the data behind it, per input."""
+    return run_scoring_drift(spark, base_dir).drift
