@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import allocation, portfolio, returns, risk
+from quarry.operators import allocation, drawdown, portfolio, returns, risk
 from quarry.session import apply_session_defaults, scratch_path
 from quarry.sources.tables import read_table
 
@@ -44,6 +44,14 @@ def compare_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.compare_portfolios(portfolio_metrics(spark, base_dir), _holdings(spark, base_dir))
 
 
+def portfolio_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drawdown.portfolio_drawdown(portfolio_returns(spark, base_dir))
+
+
+def reallocation_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    return portfolio.reallocation_outlook(portfolio_metrics(spark, base_dir))
+
+
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = _panel(spark, base_dir)
     holdings = _holdings(spark, base_dir)
@@ -163,3 +171,75 @@ def run_portfolio_rebalance(
 
 def portfolio_rebalance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_portfolio_rebalance(spark, base_dir).comparison
+
+
+BACKTEST_YEARS = range(2016, 2024)
+
+
+@dataclass
+class BacktestRun:
+    """Monthly returns of the chosen weights, the current ones and the benchmark,
+    and the weights themselves by portfolio, decision date and symbol."""
+
+    comparison: DataFrame
+    weights: DataFrame
+    out_dir: str
+
+
+def run_allocation_backtest(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    years: range = BACKTEST_YEARS,
+    min_weight: float = 0.02,
+    max_weight: float = 0.30,
+) -> BacktestRun:
+    """Choose max-ratio weights for each portfolio's current holdings at the end
+    of each year, from prices up to then, and follow them through the next year.
+
+    A month's return is null where a holding has none. A portfolio whose
+    holdings have too few common dates, or whose bounds can't be met, has no
+    rows for that year."""
+    out_dir = out_dir or scratch_path(spark, "allocation_backtest")
+    bars = _bars(spark, base_dir)
+    current = _holdings(spark, base_dir).filter(F.col("version") == 1)
+    as_ofs = [dt.date(year, 12, 31) for year in years]
+    held = current.groupBy("portfolio_id").agg(F.collect_set("symbol").alias("symbols"))
+    logs = allocation.rolling_log_returns(bars, held.withColumn("as_of", F.lit(max(as_ofs))), "portfolio_id")
+    # One problem per portfolio and decision date; the date has a fixed length.
+    problem = F.concat_ws(" ", F.col("as_of").cast("string"), "portfolio_id").alias("problem_id")
+    known = allocation.returns_known_at(logs, as_ofs, "portfolio_id")
+    moments = allocation.optimizer_moments(known.select(problem, "symbol", "trade_date", "log_ret"))
+    bounds = held.select("portfolio_id", F.explode(F.array(*map(F.lit, as_ofs))).alias("as_of")).select(
+        problem, F.lit(min_weight).alias("min_weight"), F.lit(max_weight).alias("max_weight")
+    )
+    chosen = allocation.max_sharpe_weights(moments, bounds).select(
+        F.substring("problem_id", 12, 2**31 - 1).alias("portfolio_id"),
+        F.substring("problem_id", 1, 10).cast("date").alias("as_of"),
+        "symbol",
+        "weight",
+        "ratio",
+    )
+    chosen.write.mode("overwrite").parquet(f"{out_dir}/weights")
+    weights = spark.read.parquet(f"{out_dir}/weights")
+
+    panel = returns.price_panel(spark, bars).checkpoint()
+    part = F.col("weight") * F.col("ret")
+    followed = (
+        weights.withColumn("year", F.year("as_of") + 1)
+        .join(panel.withColumn("year", F.year("period")), ["symbol", "year"])
+        .groupBy("portfolio_id", "period", "as_of", "ratio")
+        .agg(F.when(F.count(part) == F.count(F.lit(1)), F.sum(part)).alias("new_ret"))
+    )
+    old = portfolio.portfolio_returns(panel, current).select("portfolio_id", "period", F.col("ret").alias("old_ret"))
+    benchmark = panel.filter(F.col("symbol") == returns.BENCHMARK).select("period", F.col("ret").alias("benchmark_ret"))
+    comparison = followed.join(old, ["portfolio_id", "period"], "left").join(benchmark, "period", "left")
+    comparison.select("portfolio_id", "period", "as_of", "ratio", "new_ret", "old_ret", "benchmark_ret").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/comparison")
+    return BacktestRun(spark.read.parquet(f"{out_dir}/comparison"), weights, out_dir)
+
+
+def allocation_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What year-end max-ratio weights would have returned in each next year."""
+    return run_allocation_backtest(spark, base_dir).comparison

@@ -9,7 +9,7 @@ import pytest
 from compare import duckdb_frame, frames_match
 from quarry.operators import admission as admission_ops
 from quarry.operators import allocation as allocation_ops
-from quarry.operators import decode, features, returns, risk
+from quarry.operators import decode, drawdown, features, returns, risk
 from quarry.operators import model as model_ops
 from quarry.operators import portfolio as portfolio_ops
 from quarry.operators import quality as quality_ops
@@ -32,6 +32,8 @@ CASES = {
     "capm_summary": (markets.capm_summary, risk.CAPM_SUMMARY_SQL),
     "load_prices": (markets.load_prices, returns.LOAD_PRICES_SQL),
     "portfolio_metrics": (portfolio.portfolio_metrics, portfolio_ops.PORTFOLIO_METRICS_SQL),
+    "portfolio_drawdown": (portfolio.portfolio_drawdown, drawdown.PORTFOLIO_DRAWDOWN_SQL),
+    "reallocation_outlook": (portfolio.reallocation_outlook, portfolio_ops.REALLOCATION_OUTLOOK_SQL),
     "correlation_matrix": (portfolio.correlation_matrix, portfolio_ops.CORRELATION_MATRIX_SQL),
     "compare_portfolios": (portfolio.compare_portfolios, portfolio_ops.COMPARE_PORTFOLIOS_SQL),
     "optimizer_moments": (portfolio.optimizer_moments, allocation_ops.OPTIMIZER_MOMENTS_SQL),
