@@ -155,15 +155,43 @@ def test_class_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
-def test_class_probabilities_sum_to_one(spark):
-    docs = documents(spark, some_texts(80))
+def fitted_classes(spark, texts):
+    docs = documents(spark, texts)
     counts = class_model.word_counts(docs)
-    vocabulary = class_model.learn_vocabulary(counts, 80)
-    model = class_model.fit_classes(class_model.encode_texts(docs, vocabulary, []), vocabulary)
+    vocabulary = class_model.learn_vocabulary(counts, len(texts))
+    classes = class_model.class_number(vocabulary.classed)
+    encoded = class_model.encode_texts(docs, vocabulary, []).withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    class_of, words = class_model.cluster_words(encoded, counts, vocabulary, classes)
+    encoded = encoded.join(class_model.join_words(encoded, words, classes), "__row", "left")
+    return vocabulary, words, class_model.fit_classes(encoded, words, class_of, vocabulary, classes)
+
+
+def test_class_probabilities_sum_to_one(spark):
+    vocabulary, words, model = fitted_classes(spark, some_texts(80))
     assert np.allclose((10.0**model.next).sum(axis=2), 1)
-    n = len(vocabulary.clustered)
-    share = np.bincount(model.class_of[:n], 10.0 ** model.word[:n])
+    n, other = vocabulary.end, len(model.size) - 1
+    share = np.bincount(model.class_of[:n], 10.0 ** model.word[:n])[:other]
     assert np.allclose(share[share > 0], 1)
+    table = {r.word: r["class"] for r in words.collect()}
+    assert table == dict(zip(vocabulary.hashes.view(np.int64).tolist(), model.class_of[:n].tolist(), strict=True))
+
+
+def test_words_outside_memory_are_scored_alike(spark, monkeypatch):
+    docs = documents(spark, ODD + some_texts(150, seed=4)).drop("score").withColumn("aside", F.col("doc_id") % 5 == 0)
+    score = lambda: by_id(class_model.score_texts(docs, ~F.col("aside"), ["doc_id", "aside"]))
+    whole = score()
+    monkeypatch.setattr(class_model, "_COUNTED", 200)
+    part = score()
+    assert all((part[i].n_known, part[i].n_tokens) == (r.n_known, r.n_tokens) for i, r in whole.items())
+    assert all(part[i].base_score == pytest.approx(r.base_score) for i, r in whole.items())
+    # Classes differ a little, as words outside aren't neighbours of others.
+    total = lambda found: sum(r.score for r in found.values())
+    assert total(part) == pytest.approx(total(whole), rel=0.02)
+
+
+def test_classes_grow_with_the_words():
+    numbers = [class_model.class_number(10**i) for i in range(9)]
+    assert numbers == sorted(set(numbers)) and numbers[-1] ** 3 * 8 < 2 * 10**8
 
 
 def test_exchange_parts_words_that_take_turns():
