@@ -93,3 +93,13 @@ def test_registry_resolution_numeric_and_pinned(spark):
     assert model.resolve_model_version(reg, {"m": 9}).collect()[0].run_id == "r9"
     assert [r.name for r in model.unresolved_names(reg, model.resolve_model_version(reg)).collect()] == ["n"]
     assert model.next_version(reg, "m") == 12
+
+
+def test_training_partitions_follow_the_rows(spark, monkeypatch):
+    df = frame(spark, feature_rows(60))
+    matrix, seen = model.design_matrix(df, model.learn_layout(df)), []
+    monkeypatch.setattr(model.GBTClassifier, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()))
+    model.train_classifier(matrix)
+    monkeypatch.setattr(model, "TRAIN_PARTITION_ROWS", 25)
+    model.train_classifier(matrix)
+    assert seen == [1, 3]
