@@ -69,14 +69,15 @@ def _parts(word: Column, letters: Column) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``(a, na, b, nb)`` of the given ``(word, n)`` that differ by exactly
     one inserted, deleted or replaced code point, each pair once. Words have
-    four letters at least."""
+    four letters at least. A word gives up to eight parts, so the tables of parts
+    are many times the size of the words' files and are joined by a shuffle."""
     size = F.length("word")
     longer = words.select(F.col("word").alias("a"), F.col("n").alias("na"), F.explode(_parts(F.col("word"), size)).alias("part"))
     both = F.concat(_parts(F.col("word"), size), _parts(F.col("word"), size + 1))
     other = words.select(F.col("word").alias("b"), F.col("n").alias("nb"), F.explode(both).alias("part"))
     once = (F.length("a") > F.length("b")) | (F.col("a") > F.col("b"))
     near = F.levenshtein("a", "b", 1) == 1
-    return longer.join(other, "part").where(once & near).select("a", "na", "b", "nb").distinct()
+    return longer.join(other.hint("merge"), "part").where(once & near).select("a", "na", "b", "nb").distinct()
 
 
 def spelling_variants(docs: DataFrame, min_letters: int = 5, min_count: int = 3) -> DataFrame:

@@ -67,3 +67,9 @@ def test_empty_tables_and_repeated_rows(spark):
     assert {(r.word, r.n, r.form) for r in spelling.spelling_variants(docs).collect()} == {("colour", 3, "color"), ("color", 6, None)}
     with pytest.raises(ValueError):
         spelling.spelling_variants(docs, min_letters=3)
+
+
+def test_parts_of_words_are_not_copied_to_every_task(spark, capsys):
+    spelling.near_words(spark.createDataFrame([("colour", 3), ("color", 6)], "word string, n long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
