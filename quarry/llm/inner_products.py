@@ -37,18 +37,23 @@ def _matrix(lists: pa.ListArray, size: int) -> np.ndarray:
     return out
 
 
-def _pack(vectors: DataFrame, size: int, rows: int) -> DataFrame:
-    """Blocks of up to ``rows`` vectors as one binary matrix each."""
+def _pack(vectors: DataFrame, size: int, rows: int, kind: type) -> DataFrame:
+    """Blocks of up to ``rows`` vectors as one binary matrix of ``kind`` each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, len(batch), rows):
                 part = batch.slice(a, rows)
                 ids, matrix = np.asarray(part.column(0), np.int64), _matrix(part.column(1), size)
-                yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "matrix": [matrix.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "matrix": [matrix.astype(kind).tobytes()]})
 
     return vectors.select("id", "v").mapInArrow(run, "ids binary, matrix binary").withColumn("block", F.monotonically_increasing_id())
 
 
+def _kind(top: float) -> type:
+    """The smallest type that holds whole numbers from -top to top."""
+    return next((t for t in (np.int16, np.int32) if top <= np.iinfo(t).max), float)
+
+
 def _merge(ids: np.ndarray, scores: np.ndarray, more_ids: np.ndarray, more: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best of both per row, ties to the smaller id."""
     ids, scores = np.concatenate([ids, more_ids], axis=1), np.concatenate([scores, more], axis=1)
@@ -103,14 +108,16 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 5, sa
     id. Ties go to the smaller id; queries with under k candidates return all.
     The rotation and first bounds come from at most ``sample`` vectors each and
     change no result. Queries and candidates meet in blocks, each query block
-    once in each group of candidate blocks.
+    once in each group of candidate blocks. They are joined by a shuffle: copied
+    to every group, query blocks are far larger than their files.
     """
     spark = candidates.sparkSession
     norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    sizes = candidates.agg(F.max(F.size("v")).alias("size"), F.count(F.lit(1)).alias("n")).first()
+    sizes = candidates.agg(F.max(F.size("v")).alias("size"), F.max(F.array_max(F.transform("v", F.abs))).alias("top"), F.count(F.lit(1)).alias("n")).first()
     if not sizes["n"] or queries.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
     size = max(1, sizes["size"])
+    kind = _kind(max(sizes["top"] or 0, queries.agg(F.max(F.array_max(F.transform("v", F.abs)))).first()[0] or 0))
     some = candidates.orderBy(F.xxhash64("id"), "id").limit(sample).select("id", "v").toArrow().combine_chunks()
     rotation = np.linalg.svd(_matrix(some.column("v").chunk(0), size), full_matrices=True)[2].T
     longest = candidates.orderBy(norm.desc(), "id").limit(sample).select("id", "v").toArrow().combine_chunks()
@@ -119,30 +126,33 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 5, sa
     groups = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sizes["n"] // _BLOCK_ROWS)))
     # Equal lengths are dealt out by id, so that copies of a vector are spread.
     ordered = candidates.repartitionByRange(groups, norm.desc(), "id").sortWithinPartitions(norm.desc(), "id")
-    blocks = _pack(ordered, size, _BLOCK_ROWS).withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
-    asked = staged(_pack(queries, size, _QUERY_ROWS), "query-blocks")
+    blocks = _pack(ordered, size, _BLOCK_ROWS, kind).withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    asked = staged(_pack(queries, size, _QUERY_ROWS, kind), "query-blocks")
     asked = asked.select(F.col("block").alias("asked"), F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotation, head_ids, head_matrix = head.value
         running: dict[int, Search] = {}
-        read = lambda value, kind: np.frombuffer(value.as_py(), kind)
+        id_array = lambda value: np.frombuffer(value.as_py(), np.int64)
+        vectors = lambda value: np.frombuffer(value.as_py(), kind).astype(float).reshape(-1, size)
         for batch in batches:
             for i in range(len(batch)):
                 asked, q_ids, q_matrix, ids, matrix = (batch.column(c)[i] for c in range(5))
                 if asked.as_py() not in running:
                     if len(running) == _OPEN_BLOCKS:
                         yield running.pop(next(iter(running))).result()
-                    search = Search(read(q_ids, np.int64), read(q_matrix, float).reshape(-1, size), rotation, k)
+                    search = Search(id_array(q_ids), vectors(q_matrix), rotation, k)
                     search.look(head_ids, head_matrix, rotation)
                     search.floor = search.best[:, -1].copy()
                     search.best_ids[:], search.best[:] = np.iinfo(np.int64).max, -np.inf
                     running[asked.as_py()] = search
-                running[asked.as_py()].look(read(ids, np.int64), read(matrix, float).reshape(-1, size), rotation)
+                running[asked.as_py()].look(id_array(ids), vectors(matrix), rotation)
         for search in running.values():
             yield search.result()
 
-    met = asked.join(blocks, "group").select("asked", "q_ids", "q_matrix", "ids", "matrix")
+    # Blocks are few bytes and much work: a partition for each group keeps them apart.
+    asked, blocks = asked.repartition(groups, "group"), blocks.repartition(groups, "group")
+    met = asked.join(blocks.hint("merge"), "group").select("asked", "q_ids", "q_matrix", "ids", "matrix")
     found = met.mapInArrow(run, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -281,6 +281,20 @@ def test_inner_products_equal_all_pairs(spark):
     assert dict(found) == want
 
 
+def test_query_blocks_are_not_copied_to_every_task(spark, capsys):
+    vectors = spark.range(50).selectExpr("id", "array(double(id), 1D) v")
+    inner_products.top_inner_products(vectors, vectors.where("id % 10 = 0")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("scale", [1, 1 << 12, 1 << 20])
+def test_products_of_any_size_are_exact(spark, scale):
+    vectors = spark.createDataFrame([(i, [float(i * scale), float(-scale)]) for i in range(12)], "id long, v array<double>")
+    found = inner_products.top_inner_products(vectors, vectors.where("id = 3"), k=2).collect()
+    assert [(r.id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(11, 34 * scale**2), (10, 31 * scale**2)]
+
+
 def test_only_lines_that_a_site_repeats_are_cut(spark):
     pages = [f"menu of the site\n{t}" if i % 2 else t for i, t in enumerate(some_texts(60))]
     pages += [pages[0]] * 30 + [None, "", "menu of the site"]
