@@ -2,12 +2,14 @@
 
 Each document gets counts that common quality rules use. An isolation forest,
 fitted on documents labelled good, isolates a document by random splits; the
-fewer splits that takes, the more unusual its statistics are. The threshold on
-that score comes from labelled rows.
+fewer splits that takes, the more unusual its statistics are. The splits are
+drawn first; then every good document is counted in every tree, and every
+labelled document's score counts for the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.mapping import labelled_sample, map_texts
+from quarry.llm.mapping import known_labels, map_texts
+from quarry.llm.staging import staged
 from quarry.llm.words import NEWLINE, byte_table, mix, row_sums, split, windows
 
 _SYMBOL = byte_table(b"#*$%&|<>")
 _UPPER = byte_table(bytes(range(65, 91)))
 _POINT = byte_table(b".!?")
 _REPEATED = 8
+_INPUTS = [f"x{i}" for i in range(8)]
+_STEPS = 1 << 14
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_points long, n_distinct_words long"
 
@@ -97,88 +102,139 @@ def features(counts: dict[str, np.ndarray]) -> np.ndarray:
 @dataclass
 class Forest:
     """Isolation trees as arrays: node i of a tree sends a row to node 2i + 1
-    if its feature is below the split, else to 2i + 2."""
+    if its feature is below the split, else to 2i + 2. ``rows`` is the number of
+    documents that the path lengths come from."""
 
     feature: np.ndarray
     split: np.ndarray
     length: np.ndarray
     unit: float
+    rows: int
     threshold: float = 1.0
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """2 ** -(mean path length / expected length): near 1 is unusual."""
         total = np.zeros(len(x))
-        every = np.arange(len(x))
-        for feature, cut, length in zip(self.feature, self.split, self.length, strict=True):
-            node = np.zeros(len(x), np.int64)
-            for _ in range(int(np.log2(len(feature) + 1)) - 1):
-                inner = feature[node] >= 0
-                right = x[every, np.maximum(feature[node], 0)] >= cut[node]
-                node = np.where(inner, 2 * node + 1 + right, node)
+        for length, node in zip(self.length, _ends(self.feature, self.split, x), strict=True):
             total += length[node]
         return 2.0 ** (-total / max(1, len(self.feature)) / self.unit)
 
 
-def _expected(n: int) -> float:
+def _ends(features: np.ndarray, splits: np.ndarray, x: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the node where each row's path ends."""
+    every = np.arange(len(x))
+    for feature, cut in zip(features, splits, strict=True):
+        node = np.zeros(len(x), np.int64)
+        for _ in range(int(np.log2(len(feature) + 1)) - 1):
+            inner = feature[node] >= 0
+            right = x[every, np.maximum(feature[node], 0)] >= cut[node]
+            node = np.where(inner, 2 * node + 1 + right, node)
+        yield node
+
+
+def _expected(n: np.ndarray) -> np.ndarray:
     """Mean path length of an unsuccessful search among n rows."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+    m = np.maximum(n, 2.0)
+    return np.where(n < 2, 0.0, 2 * (np.log(m - 1) + 0.5772156649) - 2 * (m - 1) / m)
 
 
-def fit_forest(x: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 128, sample: int = 256, seed: int = 7) -> Forest:
-    """Grow trees on random samples of the rows of ``x``. Splits are drawn from
-    the box between ``low`` and ``high``, which may be wider than the rows: a
-    region without rows ends its path at once, so what falls there is isolated
-    early even if no sampled row lies near it."""
+def draw_trees(low: np.ndarray, high: np.ndarray, depth: int, trees: int = 128, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Feature and split of every node of complete trees, drawn from the box
+    between ``low`` and ``high``. The box may be wider than the rows counted
+    later: a region without rows ends its path at once, so what falls there is
+    isolated early."""
     draw = np.random.default_rng(seed)
-    sample = min(sample, len(x))
-    depth = max(1, int(np.ceil(np.log2(max(2, sample)))))
-    size = 2 ** (depth + 1) - 1
-    feature = np.full((trees, size), -1)
-    cut, length = np.zeros((trees, size)), np.zeros((trees, size))
-    for t in range(trees):
-        todo = [(0, 0, x[draw.choice(len(x), sample, replace=False)], low, high)]
-        while todo:
-            node, level, rows, a, b = todo.pop()
-            open_ = np.flatnonzero(b > a)
-            if level == depth or len(rows) < 2 or not len(open_):
-                length[t, node] = level + _expected(len(rows))
-                continue
-            f = draw.choice(open_)
-            feature[t, node], cut[t, node] = f, draw.uniform(a[f], b[f])
-            right, middle = rows[:, f] >= cut[t, node], np.arange(len(a)) == f
-            todo.append((2 * node + 1, level + 1, rows[~right], a, np.where(middle, cut[t, node], b)))
-            todo.append((2 * node + 2, level + 1, rows[right], np.where(middle, cut[t, node], a), b))
-    return Forest(feature, cut, length, max(_expected(sample), 1.0))
-
-
-def calibrate(scores: np.ndarray, good: np.ndarray, max_loss: float) -> float:
+    inner, every = 2**depth - 1, np.arange(trees)
+    feature, cut = np.full((trees, 2 * inner + 1), -1), np.zeros((trees, 2 * inner + 1))
+    boxes = {0: (np.tile(low, (trees, 1)), np.tile(high, (trees, 1)))}
+    for node in range(inner):
+        a, b = boxes.pop(node)
+        f = np.where(b > a, draw.random(a.shape), -1.0).argmax(axis=1)
+        c = draw.uniform(a[every, f], b[every, f])
+        feature[:, node], cut[:, node] = np.where((b > a).any(axis=1), f, -1), c
+        below, above = b.copy(), a.copy()
+        below[every, f] = above[every, f] = c
+        boxes[2 * node + 1], boxes[2 * node + 2] = (a, below), (above, b)
+    return feature, cut
+
+
+def grow_forest(feature: np.ndarray, cut: np.ndarray, ended: np.ndarray, sample: int = 256) -> Forest:
+    """Path lengths from the number of rows that ``ended`` in each node.
+
+    An isolation tree is defined for ``sample`` rows: a node counts as the rows
+    that it would hold on average among so many, and a path ends where fewer than
+    two are left."""
+    rows = ended.astype(float)
+    for node in range(rows.shape[1] // 2 - 1, -1, -1):
+        rows[:, node] += rows[:, 2 * node + 1] + rows[:, 2 * node + 2]
+    n = int(rows[0, 0])
+    rows *= min(sample, n) / n
+    level = np.floor(np.log2(np.arange(rows.shape[1]) + 1))
+    return Forest(np.where(rows < 2, -1, feature), cut, level + _expected(rows), max(float(_expected(np.array(min(sample, n)))), 1.0), n)
+
+
+def calibrate(good: np.ndarray, bad: np.ndarray, max_loss: float) -> float:
     """The threshold that parts labelled rows best (rejected bad less rejected
-    good, as shares) among those that reject at most ``max_loss`` of the good."""
-    if not good.any() or good.all():
-        return float(np.nextafter(scores.max(initial=1.0), 2))
-    cuts = np.unique(scores)
-    lost = 1 - np.searchsorted(np.sort(scores[good]), cuts) / good.sum()
-    caught = 1 - np.searchsorted(np.sort(scores[~good]), cuts) / (~good).sum()
-    gain = np.where(lost <= max_loss, caught - lost, -1)
+    good, as shares) among those that reject at most ``max_loss`` of the good.
+    Rows are counted by score, in equal steps from 0 to 1."""
+    if not good.sum() or not bad.sum():
+        return float(np.nextafter(1.0, 2))
+    lost, caught = (np.cumsum(n[::-1])[::-1] / n.sum() for n in (good, bad))
+    gain = np.where((lost <= max_loss) & (good + bad > 0), caught - lost, -1)
     best = int(np.argmax(gain))
-    return float(cuts[best] if gain[best] > 0 else np.nextafter(cuts[-1], 2))
+    return best / (len(good) - 1) if gain[best] > 0 else float(np.nextafter(1.0, 2))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6000, max_loss: float = 0.01) -> Forest | None:
-    """Fit the forest on documents labelled good (``quality`` 1) and calibrate
-    its threshold on both labels. At most ``per_class`` labelled documents of
-    each value are used. Without labelled good documents there is no model."""
-    sample = map_texts(labelled_sample(docs, labels, "quality", per_class), rule_counts, COUNTS, keep=["__label"])
-    rows = sample.toPandas()
-    good = rows["__label"].to_numpy() == 1
-    if not good.any():
+def fit_quality(docs: DataFrame, labels: DataFrame, max_loss: float = 0.01, sample: int = 256) -> Forest | None:
+    """Fit the forest on all documents labelled good (``quality`` 1) and calibrate
+    its threshold on all documents with a label. Only counts by node and by score
+    leave the tasks. Without labelled good documents there is no model."""
+    def measure(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, np.ndarray]:
+        return dict(zip(_INPUTS, features(rule_counts(rows, texts)).T, strict=True))
+
+    measured = map_texts(docs, measure, ", ".join(f"{c} double" for c in _INPUTS), keep=["doc_id"])
+    known = staged(measured.join(known_labels(labels, "quality"), "doc_id").select("__label", *_INPUTS), "labelled-counts")
+    box = known.agg(*[F.min(c) for c in _INPUTS], *[F.max(c) for c in _INPUTS], F.count_if(F.col("__label") == 1)).first()
+    if not box[-1]:
         return None
-    x = features({c: rows[c].to_numpy() for c in rows.columns if c != "__label"})
-    forest = fit_forest(x[good], x.min(axis=0), x.max(axis=0))
-    forest.threshold = calibrate(forest.score(x), good, max_loss)
+    depth = max(1, int(np.ceil(np.log2(max(2, min(sample, box[-1]))))))
+    feature, cut = draw_trees(np.array(box[: len(_INPUTS)]), np.array(box[len(_INPUTS) : -1]), depth)
+
+    def count_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(feature.shape, np.int64)
+        for batch in batches:
+            for tree, node in enumerate(_ends(feature, cut, np.column_stack(batch.columns))):
+                total[tree] += np.bincount(node, minlength=total.shape[1])
+        yield _filled(total.ravel())
+
+    ended = _summed(known.where("__label = 1").select(*_INPUTS).mapInArrow(count_ends, "at long, n long"), feature.size)
+    forest = grow_forest(feature, cut, ended.reshape(feature.shape), sample)
+
+    def count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * (_STEPS + 1), np.int64)
+        for batch in batches:
+            step = np.floor(forest.score(np.column_stack(batch.columns[1:])) * _STEPS).astype(np.int64)
+            total += np.bincount(2 * step + np.asarray(batch.column(0)), minlength=len(total))
+        yield _filled(total)
+
+    scores = _summed(known.mapInArrow(count_scores, "at long, n long"), 2 * (_STEPS + 1))
+    forest.threshold = calibrate(scores[1::2], scores[::2], max_loss)
     return forest
 
 
+def _filled(total: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(total)
+    return pa.RecordBatch.from_pydict({"at": at, "n": total[at]})
+
+
+def _summed(counts: DataFrame, size: int) -> np.ndarray:
+    """The sums of all tasks' counts, one of ``size`` places each."""
+    out = np.zeros(size, np.int64)
+    for at, n in counts.groupBy("at").agg(F.sum("n")).collect():
+        out[at] = n
+    return out
+
+
 def rate_quality(docs: DataFrame, forest: Forest | None, keep: list[str]) -> DataFrame:
     """Add the rule counts, ``anomaly`` (the forest's score), ``base_failed``
     (under 20 words, or over 30% of the words in repeated runs) and ``kept``.

@@ -367,6 +367,23 @@ def test_the_forest_keeps_usual_documents(spark):
     assert quality_forest.fit_quality(docs, labels.limit(0)) is None
 
 
+def test_the_forest_learns_from_every_labelled_document(spark):
+    docs = spark.range(14_000).selectExpr("id doc_id", "concat_ws(' ', 'word', id, repeat('# ', int(id % 2) * 9)) text")
+    labels = docs.selectExpr("doc_id", "int(1 - doc_id % 2) quality")
+    forest = quality_forest.fit_quality(docs, labels)
+    assert forest.rows == 7_000
+    x = quality_forest.features(quality_forest.rule_counts(None, pa.array([r.text for r in docs.orderBy("doc_id").collect()])))
+    rejected = forest.score(x) >= forest.threshold
+    assert rejected[1::2].all() and rejected[::2].mean() <= 0.01
+
+
+def test_the_quality_threshold_loses_few_good_documents():
+    good, bad = np.array([50, 49, 1, 0, 0]), np.array([0, 5, 5, 0, 10])
+    assert quality_forest.calibrate(good, bad, 0.01) == 2 / 4
+    assert quality_forest.calibrate(good, bad, 0.0) == 4 / 4
+    assert quality_forest.calibrate(good, bad * 0, 0.01) > 1
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     draw = random.Random(6)
     good = some_texts(300, words=80)
