@@ -103,3 +103,12 @@ def test_training_partitions_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(model, "TRAIN_PARTITION_ROWS", 25)
     model.train_classifier(matrix)
     assert seen == [1, 3]
+
+
+def test_training_reads_a_written_matrix(spark, monkeypatch, capsys):
+    df = frame(spark, feature_rows(60))
+    matrix = model.design_matrix(df, model.learn_layout(df))
+    monkeypatch.setattr(model.GBTClassifier, "fit", lambda self, data: data.explain())
+    model.train_classifier(matrix)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Exchange" not in plan and "Sort" not in plan
