@@ -102,3 +102,19 @@ def test_tick_volume_takes_integer_literals_only(spark):
     assert out[0].volume == 900 and out[1].volume is None and out[2].volume is None
     assert not out[3].is_corrupt and out[3].volume is None
     assert out[4].is_corrupt
+
+
+def test_fields_are_read_in_one_pass(spark, capsys):
+    decode_shop_events(envelope(spark, ["{" + BASE + "}"])).explain()
+    plan = capsys.readouterr().out
+    assert "variant_get" in plan and "$.device" not in plan and "$.quantity" not in plan
+
+
+def test_json_types_are_not_converted(spark):
+    # Made-up messages whose values have the wrong JSON type.
+    wrong = '{"device": 12, "os": true, "browser": {"a": 1}, "quantity": "2", "product_price": "1.5", "is_member": 1, "cart_total": true, "discount_pct": 1.5}'
+    right = '{"device": "12", "os": "", "quantity": 3000000000, "product_price": 15, "cart_total": 1e2, "is_member": false, "discount_pct": 0}'
+    out = decoded(spark, [wrong, right])
+    names = ["device", "os", "browser", "quantity", "product_price", "is_member", "cart_total", "discount_pct"]
+    assert [out[0][n] for n in names] == [None] * 8 and not out[0].is_corrupt
+    assert [out[1][n] for n in names] == ["12", "", None, None, 15.0, False, 100.0, 0]
