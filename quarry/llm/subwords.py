@@ -25,7 +25,9 @@ Lookup = Callable[[list[bytes]], list[np.ndarray | None]]
 _PLAIN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789.,;:!?'\"()-"
 FOLDABLE = byte_table(_PLAIN)
 
-_SLOTS = 1 << 19
+#: Places for recent words. With few, rare words push out common ones, which are
+#: then merged again.
+_SLOTS = 1 << 21
 _MOST_IDS = 4_000_000
 #: Words merged at once; the tokenizer keeps much more than ids for each.
 _AT_ONCE = 5_000

@@ -527,3 +527,18 @@ def test_empty_tables_and_repeated_rows_with_null_ids(spark, name):
     docs = documents(spark, ["a b c d e f", None, "a b c d e f"]).withColumn("doc_id", F.lit(None).cast("long"))
     assert OPERATORS[name](docs.limit(0)).count() == 0
     assert OPERATORS[name](docs.unionByName(docs)).count() == 6
+
+
+def test_words_are_rarely_merged_again():
+    from quarry.llm.subwords import Encoder
+
+    merged = []
+
+    def merge(words):
+        merged.append(len(words))
+        return [np.array([len(w)], np.uint32) for w in words]
+
+    text, encoder = pa.array([" ".join(f"w{i}" for i in range(200_000))]), Encoder(merge)
+    before, after = encoder.encode(text)[0], encoder.encode(text)[0]
+    assert merged[0] == 200_000 and sum(merged[1:]) < 20_000
+    assert (before == after).all()
