@@ -18,6 +18,9 @@ LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 #: Rows in one batch of ``flat_map_texts``.
 _ROWS = 1 << 16
 
+#: Bits in the bitmap of ``likely_in``.
+_PLACES = 1 << 24
+
 
 def map_texts(
     docs: DataFrame,
@@ -64,12 +67,36 @@ def flat_map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch, pa.Array
     return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(run, schema)
 
 
+def filled(total: np.ndarray) -> pa.RecordBatch:
+    """A task's counts that aren't 0, as rows of place and number."""
+    at = np.flatnonzero(total)
+    return pa.RecordBatch.from_pydict({"at": at, "n": total[at]})
+
+
+def summed(counts: DataFrame, size: int) -> np.ndarray:
+    """The sums of all tasks' counts, one of ``size`` places each."""
+    out = np.zeros(size, np.int64)
+    for at, n in counts.groupBy("at").agg(F.sum("n")).collect():
+        out[at] = n
+    return out
+
+
 def known_labels(labels: DataFrame, label: str) -> DataFrame:
     """``doc_id`` and ``__label``, the largest 0/1 label of each document."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("__label"))
     return known.where("doc_id is not null")
 
 
+def likely_in(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The documents whose id is in ``known``, and a few others: ids are looked up
+    by their hash in a small bitmap. A join with ``known`` then shuffles few texts."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES))
+    word, bit = F.floor(place / 64).alias("__word"), (place % 64).cast("int").alias("__bit")
+    bits = known.select(word, bit).groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits"))
+    found = docs.select("*", word, bit).join(F.broadcast(bits), "__word").where(F.getbit("__bits", F.col("__bit")) == 1)
+    return found.select(*docs.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Documents with their 0/1 label: up to ``per_class`` of each value, chosen
     by a hash of the id. The chosen ids are few by that bound, so they are

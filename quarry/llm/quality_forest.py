@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.mapping import known_labels, map_texts
+from quarry.llm.mapping import filled, known_labels, map_texts, summed
 from quarry.llm.staging import staged
 from quarry.llm.words import NEWLINE, byte_table, mix, row_sums, split, windows
 
@@ -205,9 +205,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_loss: float = 0.01, samp
         for batch in batches:
             for tree, node in enumerate(_ends(feature, cut, np.column_stack(batch.columns))):
                 total[tree] += np.bincount(node, minlength=total.shape[1])
-        yield _filled(total.ravel())
+        yield filled(total.ravel())
 
-    ended = _summed(known.where("__label = 1").select(*_INPUTS).mapInArrow(count_ends, "at long, n long"), feature.size)
+    ended = summed(known.where("__label = 1").select(*_INPUTS).mapInArrow(count_ends, "at long, n long"), feature.size)
     forest = grow_forest(feature, cut, ended.reshape(feature.shape), sample)
 
     def count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,26 +215,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_loss: float = 0.01, samp
         for batch in batches:
             step = np.floor(forest.score(np.column_stack(batch.columns[1:])) * _STEPS).astype(np.int64)
             total += np.bincount(2 * step + np.asarray(batch.column(0)), minlength=len(total))
-        yield _filled(total)
+        yield filled(total)
 
-    scores = _summed(known.mapInArrow(count_scores, "at long, n long"), 2 * (_STEPS + 1))
+    scores = summed(known.mapInArrow(count_scores, "at long, n long"), 2 * (_STEPS + 1))
     forest.threshold = calibrate(scores[1::2], scores[::2], max_loss)
     return forest
 
 
-def _filled(total: np.ndarray) -> pa.RecordBatch:
-    at = np.flatnonzero(total)
-    return pa.RecordBatch.from_pydict({"at": at, "n": total[at]})
-
-
-def _summed(counts: DataFrame, size: int) -> np.ndarray:
-    """The sums of all tasks' counts, one of ``size`` places each."""
-    out = np.zeros(size, np.int64)
-    for at, n in counts.groupBy("at").agg(F.sum("n")).collect():
-        out[at] = n
-    return out
-
-
 def rate_quality(docs: DataFrame, forest: Forest | None, keep: list[str]) -> DataFrame:
     """Add the rule counts, ``anomaly`` (the forest's score), ``base_failed``
     (under 20 words, or over 30% of the words in repeated runs) and ``kept``.

@@ -1,4 +1,4 @@
-"""Toxicity: a convolutional text classifier trained and applied with NumPy.
+"""Toxicity: a convolutional text classifier trained and applied in parallel.
 
 Each word has an embedding, the sum of one row for its hash and one for the
 hash of its first bytes, so inflected and compound forms share what is learned.
@@ -6,20 +6,23 @@ Filters over one, two and three words slide over the text; each filter's
 largest activations (k-max pooling, so that repeated insults count for more
 than one) feed a logistic output. The score depends on the text alone. What
 counts as toxic in a language is a threshold on it, calibrated by language.
+
+Training deals all labelled texts into parts of bounded size. In each epoch every
+part moves its own copy of the model, and the mean of the copies is the next model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quarry.llm.mapping import LETTERS, known_labels, labelled_sample, map_texts
+from quarry.llm.mapping import LETTERS, filled, known_labels, labelled_sample, likely_in, map_texts, summed
 from quarry.llm.staging import staged
 from quarry.llm.words import mix, split
 
@@ -29,9 +32,16 @@ _WIDTHS = (1, 2, 3)
 _FILTERS = 8
 _DIM = 8
 _POOL = 4
-_TRAIN_WORDS = 20_000
 _BLOCK = 1 << 16
 _BINS = 1 << 10
+_TABLE = _BUCKETS + 1
+_SHAPES = [*((w, _DIM, _FILTERS) for w in _WIDTHS), (len(_WIDTHS) * _FILTERS,), (_POOL, len(_WIDTHS) * _FILTERS), (1,)]
+_DENSE_ROWS = math.ceil(sum(math.prod(s) for s in _SHAPES) / _DIM)
+_BATCH = 32
+
+#: Texts and words in one part of the training texts, on average.
+_PART_TEXTS = 2_000
+_PART_WORDS = 4_000_000
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,32 +95,33 @@ class ConvClassifier:
     output: np.ndarray
     bias: np.ndarray
     thresholds: dict[str, float] = field(default_factory=dict)
-    trained_on: list = field(default_factory=list)
+    trained_on: DataFrame | None = None
 
     def pool(self, word: np.ndarray, stem: np.ndarray, text: np.ndarray) -> Pooled:
-        """Slide all filters over padded texts; ``text`` is -1 at padding."""
+        """Slide all filters over padded texts; ``text`` is -1 at padding. Windows
+        are worked on in blocks, so memory doesn't grow with the length of a text."""
+        reach, parts = max(_WIDTHS) - 1, []
+        for a in range(0, len(word) - reach, _BLOCK):
+            b = a + _BLOCK + reach
+            parts.append(self._pool_block(word[a:b], stem[a:b], text[a:b], a))
+        return Pooled(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("text", "filter", "rank", "value", "at"))).best()
+
+    def _pool_block(self, word: np.ndarray, stem: np.ndarray, text: np.ndarray, start: int) -> Pooled:
         n = len(word) - max(_WIDTHS) + 1
         x = self.words[word] + self.stems[stem]
         active = np.concatenate([sum(x[j : j + n] @ self.filters[w][j] for j in range(w)) for w in _WIDTHS], axis=1)
         active += self.shift
         active[text[:n] < 0] = 0
         at, which = np.nonzero(active > 0)
-        return Pooled(text[at], which, at, active[at, which], at).best()
+        return Pooled(text[at], which, at, active[at, which], at + start).best()
 
     def logit(self, pooled: Pooled, n: int) -> np.ndarray:
         return self.bias[0] + np.bincount(pooled.text, pooled.value * self.output[pooled.rank, pooled.filter], minlength=n)
 
     def score(self, word: np.ndarray, stem: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Probability that each text is toxic. Windows are worked on in blocks,
-        so memory doesn't grow with the length of a text."""
-        word, stem, text = padded(word, stem, first)
-        reach, parts = max(_WIDTHS) - 1, []
-        for a in range(0, len(word) - reach, _BLOCK):
-            b = a + _BLOCK + reach
-            parts.append(self.pool(word[a:b], stem[a:b], text[a:b]))
+        """Probability that each text is toxic."""
         n = len(first) - 1
-        every = Pooled(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("text", "filter", "rank", "value", "at")))
-        return 1 / (1 + np.exp(-np.clip(self.logit(every.best(), n), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.logit(self.pool(*padded(word, stem, first)), n), -30, 30)))
 
 
 def padded(word: np.ndarray, stem: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,61 +136,120 @@ def padded(word: np.ndarray, stem: np.ndarray, first: np.ndarray) -> tuple[np.nd
     return out[0], out[1], out[2]
 
 
-def _log_odds(rows: list[np.ndarray], label: np.ndarray, prior: float = 4.0) -> np.ndarray:
+def _log_odds(seen: np.ndarray, total: np.ndarray, prior: float = 4.0) -> np.ndarray:
     """How much more often a bucket is in toxic texts than in others, as a log
-    ratio; ``prior`` texts of the usual mix pull rare buckets to 0."""
-    seen = np.zeros((2, _BUCKETS + 1))
-    for r, y in zip(rows, label, strict=True):
-        seen[int(y), np.unique(r)] += 1
-    total = np.array([(label == 0).sum(), (label == 1).sum()])[:, None]
-    share = (seen + prior * total / total.sum()) / total
+    ratio; ``prior`` texts of the usual mix pull rare buckets to 0. ``seen`` has
+    the texts with each bucket by label, ``total`` all texts by label."""
+    share = (seen + prior * total[:, None] / total.sum()) / total[:, None]
     return np.clip(np.log(share[1] / share[0]), -3, 3)
 
 
-def fit_classifier(texts: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray, toxic_share: float, epochs: int = 8, seed: int = 5) -> ConvClassifier:
-    """Train with Adam on (word, stem) bucket pairs. Embeddings start from how
-    much more often a bucket occurs in toxic texts; the output's bias is moved
-    from the sample's share of toxic texts to ``toxic_share``."""
-    draw = np.random.default_rng(seed)
-    small = lambda *shape, scale=0.05: draw.normal(0, scale, shape).astype(np.float32)
-    n, batch, step = len(_WIDTHS) * _FILTERS, 32, 0
-    model = ConvClassifier(small(_BUCKETS + 1, _DIM), small(_BUCKETS + 1, _DIM), {w: small(w, _DIM, _FILTERS, scale=0.1) for w in _WIDTHS}, np.full(n, -0.5, np.float32), np.full((_POOL, n), 0.05, np.float32), np.full(1, -1.0, np.float32))
-    model.words[:, 0], model.stems[:, 1] = _log_odds([t[0] for t in texts], label), _log_odds([t[1] for t in texts], label)
-    model.words[-1] = model.stems[-1] = 0
-    for w in _WIDTHS:
-        model.filters[w][:, :2] += 0.5 / w
-    dense = [*model.filters.values(), model.shift, model.output, model.bias]
-    first, second = [np.zeros_like(p) for p in dense], [np.zeros_like(p) for p in dense]
-    for _ in range(epochs):
-        order = draw.permutation(len(texts))
-        for start in range(0, len(order), batch):
-            chosen, step = order[start : start + batch], step + 1
-            ends = np.cumsum([0, *(len(texts[i][0]) for i in chosen)])
-            word, stem, text = padded(np.concatenate([texts[i][0] for i in chosen]), np.concatenate([texts[i][1] for i in chosen]), ends)
-            top = model.pool(word, stem, text)
-            error = (1 / (1 + np.exp(-np.clip(model.logit(top, len(chosen)), -30, 30))) - label[chosen]) / len(chosen)
-            back = (error[top.text] * model.output[top.rank, top.filter]).astype(np.float32)
-            grads = [np.zeros_like(p) for p in dense]
-            grads[-1] += error.sum()
-            np.add.at(grads[-2], (top.rank, top.filter), error[top.text] * top.value)
-            np.add.at(grads[-3], top.filter, back)
-            moves = []
-            for g, w in enumerate(_WIDTHS):
-                own = top.filter // _FILTERS == g
-                f, weight = top.filter[own] % _FILTERS, back[own][:, None]
-                for j in range(w):
-                    at = top.at[own] + j
-                    np.add.at(grads[g][j].T, f, weight * (model.words[word[at]] + model.stems[stem[at]]))
-                    moves.append((word[at], stem[at], weight * model.filters[w][j].T[f]))
-            for p, g, m, v in zip(dense, grads, first, second, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-            for words, stems, move in moves:
-                np.add.at(model.words, words, -0.3 * move)
-                np.add.at(model.stems, stems, -0.3 * move)
-            model.words[-1] = model.stems[-1] = 0
-    share, toxic_share = np.clip(label.mean(), 0.01, 0.99), np.clip(toxic_share, 0.001, 0.999)
+def _dense(state: np.ndarray) -> list[np.ndarray]:
+    """Views of rows of the training state, in the shapes of ``_SHAPES``."""
+    ends = np.cumsum([math.prod(s) for s in _SHAPES])
+    return [x.reshape(s) for x, s in zip(np.split(state.reshape(-1), ends), _SHAPES)]
+
+
+def _model(state: np.ndarray) -> ConvClassifier:
+    """The model as views of the training state: a matrix with the rows of both
+    embedding tables, then the other weights and Adam's two moments of these."""
+    *filters, shift, output, bias = _dense(state[2 * _TABLE :][:_DENSE_ROWS])
+    return ConvClassifier(state[:_TABLE], state[_TABLE : 2 * _TABLE], dict(zip(_WIDTHS, filters, strict=True)), shift, output, bias)
+
+
+def first_state(seen: np.ndarray, total: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """The state before training. Embeddings start from how much more often a
+    bucket occurs in toxic texts: ``seen`` counts texts by table, label and bucket."""
+    state = np.zeros((2 * _TABLE + 3 * _DENSE_ROWS, _DIM), np.float32)
+    model = _model(state)
+    for column, table in enumerate((model.words, model.stems)):
+        table[:] = draw.normal(0, 0.05, table.shape)
+        table[:-1, column] = _log_odds(seen[column], total)
+        table[-1] = 0
+    for w, weights in model.filters.items():
+        weights[:] = draw.normal(0, 0.1, weights.shape)
+        weights[:, :2] += 0.5 / w
+    model.shift[:], model.output[:], model.bias[:] = -0.5, 0.05, -1.0
+    return state
+
+
+def train_epoch(state: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray, epoch: int, draw: np.random.Generator) -> None:
+    """Move the state by one pass over (word, stem) bucket pairs: Adam for the
+    filters and the output, plain steps for the embeddings."""
+    model, rest = _model(state), state[2 * _TABLE :]
+    dense, first, second = (_dense(rest[i * _DENSE_ROWS :][:_DENSE_ROWS]) for i in range(3))
+    order, step = draw.permutation(len(texts)), epoch * math.ceil(len(texts) / _BATCH)
+    for start in range(0, len(order), _BATCH):
+        chosen, step = order[start : start + _BATCH], step + 1
+        ends = np.cumsum([0, *(len(texts[i][0]) for i in chosen)])
+        word, stem, text = padded(np.concatenate([texts[i][0] for i in chosen]), np.concatenate([texts[i][1] for i in chosen]), ends)
+        top = model.pool(word, stem, text)
+        error = (1 / (1 + np.exp(-np.clip(model.logit(top, len(chosen)), -30, 30))) - label[chosen]) / len(chosen)
+        back = (error[top.text] * model.output[top.rank, top.filter]).astype(np.float32)
+        grads = [np.zeros_like(p) for p in dense]
+        grads[-1] += error.sum()
+        np.add.at(grads[-2], (top.rank, top.filter), error[top.text] * top.value)
+        np.add.at(grads[-3], top.filter, back)
+        moves = []
+        for g, w in enumerate(_WIDTHS):
+            own = top.filter // _FILTERS == g
+            f, weight = top.filter[own] % _FILTERS, back[own][:, None]
+            for j in range(w):
+                at = top.at[own] + j
+                np.add.at(grads[g][j].T, f, weight * (model.words[word[at]] + model.stems[stem[at]]))
+                moves.append((word[at], stem[at], weight * model.filters[w][j].T[f]))
+        for p, g, m, v in zip(dense, grads, first, second, strict=True):
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            p -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        for words, stems, move in moves:
+            np.add.at(model.words, words, -0.3 * move)
+            np.add.at(model.stems, stems, -0.3 * move)
+        model.words[-1] = model.stems[-1] = 0
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
+    """Number, (word, stem) bucket pairs and labels of each part."""
+    for batch in batches:
+        for part, rows in zip(*batch.columns, strict=True):
+            rows = rows.as_py()
+            texts = [tuple(np.frombuffer(r[c], np.uint16).astype(np.int32) for c in ("word", "stem")) for r in rows]
+            yield part.as_py(), texts, np.array([r["__label"] for r in rows])
+
+
+def fit_classifier(parts: DataFrame, total: np.ndarray, toxic_share: float, epochs: int = 8, seed: int = 5) -> ConvClassifier:
+    """Train on all parts. After each epoch a row of the state becomes its mean
+    over the parts that moved it, so a word that few parts hold moves as far as
+    a common one. The output's bias is moved from the share of toxic texts in
+    ``total`` (texts by label) to ``toxic_share``."""
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 2, _BUCKETS), np.int64)
+        for _, texts, label in _unpacked(batches):
+            for text, y in zip(texts, label, strict=True):
+                for table, buckets in enumerate(text):
+                    seen[table, y, np.unique(buckets)] += 1
+        yield filled(seen.ravel())
+
+    seen = summed(parts.mapInArrow(count_buckets, "at long, n long"), 4 * _BUCKETS).reshape(2, 2, _BUCKETS)
+    state = first_state(seen, total, np.random.default_rng(seed))
+    columns = [f"x{i}" for i in range(_DIM)]
+    for epoch in range(epochs):
+        shared = parts.sparkSession.sparkContext.broadcast(state)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, texts, label in _unpacked(batches):
+                own = shared.value.copy()
+                train_epoch(own, texts, label, epoch, np.random.default_rng([seed, epoch, part]))
+                at = np.flatnonzero((own != shared.value).any(axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, own[at].T)], ["at", *columns])
+
+        moved = parts.mapInArrow(move, "at long, " + ", ".join(f"{c} float" for c in columns))
+        mean = moved.groupBy("at").agg(*[F.avg(c).cast("float").alias(c) for c in columns]).toArrow()
+        state = state.copy()
+        state[mean["at"].to_numpy()] = np.column_stack([mean[c].to_numpy() for c in columns])
+        shared.unpersist()
+    model = _model(state)
+    share, toxic_share = np.clip(total[1] / total.sum(), 0.01, 0.99), np.clip(toxic_share, 0.001, 0.999)
     model.bias += np.log(toxic_share / (1 - toxic_share)) - np.log(share / (1 - share))
     return model
 
@@ -210,37 +280,44 @@ def calibrate_thresholds(counts: list[tuple[str | None, int, bool, int, int]], l
     return out
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ConvClassifier | None:
-    """Train on labelled documents (``toxic`` 0 or 1): at most ``per_class`` of
-    each value, of up to 20,000 words each. A fifth of the labels is never used
-    for this. Returns None without documents of both labels."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int | None = None) -> ConvClassifier | None:
+    """Train on all labelled documents (``toxic`` 0 or 1), but for a fifth of the
+    labels, which is left to judge the model by. For a quick trial, ``per_class``
+    bounds the documents of each value. Returns None without documents of both
+    labels."""
     counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
     aside = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(5)) == 0, F.lit(False))
-    sample = labelled_sample(docs, labels.where(~aside), "toxic", per_class)
+    if per_class is None:
+        known = staged(known_labels(labels.where(~aside), "toxic"), "toxicity-labels")
+        chosen = likely_in(docs, known).join(known, "doc_id")
+    else:
+        chosen = labelled_sample(docs, labels.where(~aside), "toxic", per_class)
 
     def buckets(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, object]:
         word, stem, first = word_buckets(texts)
-        pack = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+        pack = lambda x: pa.array([x[a:b].astype(np.uint16).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
         return {"word": pack(word), "stem": pack(stem), "n": np.diff(first).astype(np.int64)}
 
-    made = map_texts(sample, buckets, "word binary, stem binary, n long", keep=["doc_id", "__label"])
-    rows = made.where(F.col("n") <= _TRAIN_WORDS).orderBy("doc_id").toPandas()
-    label = rows["__label"].to_numpy()
-    if len(set(label)) < 2:
+    rows = staged(map_texts(chosen, buckets, "word binary, stem binary, n long", keep=["doc_id", "__label"]), "toxicity-words")
+    clean, toxic, words = rows.agg(F.count_if(F.col("__label") == 0), F.count_if(F.col("__label") == 1), F.sum("n")).first()
+    if not clean or not toxic:
         return None
-    texts = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)) for a, b in zip(rows["word"], rows["stem"], strict=True)]
+    n = math.ceil(max((clean + toxic) / _PART_TEXTS, words / _PART_WORDS))
+    part = F.pmod(F.xxhash64("doc_id", "word"), F.lit(n)).alias("part")
+    parts = rows.groupBy(part).agg(F.sort_array(F.collect_list(F.struct("doc_id", "__label", "word", "stem"))).alias("rows"))
     share = counts.get(1, 0) / max(1, counts.get(0, 0) + counts.get(1, 0))
-    model = fit_classifier(texts, label, share)
-    model.trained_on = sorted(set(rows["doc_id"].tolist()))
+    model = fit_classifier(staged(parts, "toxicity-parts"), np.array([clean, toxic]), share)
+    model.trained_on = rows.select("doc_id").distinct()
     return model
 
 
-def language_thresholds(rated: DataFrame, labels: DataFrame, trained_on: list) -> dict[str, float]:
+def language_thresholds(rated: DataFrame, labels: DataFrame, trained_on: DataFrame) -> dict[str, float]:
     """Thresholds by ``lang`` from the scores of all labelled documents that the
-    model wasn't trained on. ``rated`` has doc_id, lang and score."""
-    used = rated.sparkSession.createDataFrame([(x,) for x in trained_on], StructType([rated.schema["doc_id"]])).withColumn("trained", F.lit(True))
+    model wasn't trained on. ``rated`` has doc_id, lang and score, ``trained_on``
+    each document's doc_id once."""
+    used = trained_on.withColumn("trained", F.lit(True))
     place = F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("place")
-    known = rated.select("doc_id", "lang", "score").join(known_labels(labels, "toxic"), "doc_id").join(F.broadcast(used), "doc_id", "left")
+    known = rated.select("doc_id", "lang", "score").join(known_labels(labels, "toxic"), "doc_id").join(used, "doc_id", "left")
     counts = known.groupBy("lang", "__label", F.col("trained").isNotNull().alias("trained"), place).count()
     return calibrate_thresholds([tuple(x) for x in counts.collect()])
 
@@ -252,7 +329,7 @@ def rate_toxicity(docs: DataFrame, model: ConvClassifier | None, keep: list[str]
     equal scores. Without a model every score is 0. A kept column named
     ``score`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model and replace(model, trained_on=None))
 
     def run(rows: pa.RecordBatch, texts: pa.Array) -> dict[str, np.ndarray]:
         return {"score": shared.value.score(*word_buckets(texts)) if shared.value else np.zeros(len(texts))}
@@ -268,7 +345,7 @@ def toxic_verdict(score: Column, lang: Column, model: ConvClassifier | None) ->
     return score >= limit
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str], per_class: int = 3000) -> DataFrame:
+def judge_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str], per_class: int | None = None) -> DataFrame:
     """Add ``score`` and ``toxic``, true from the threshold of the document's
     language, to the ``keep`` columns, which must hold ``doc_id`` and ``lang``.
 

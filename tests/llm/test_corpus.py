@@ -397,6 +397,17 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_toxicity_learns_from_all_labelled_texts_but_those_set_aside(spark):
+    # Made-up texts: many of one label, and each toxic one is long.
+    texts = [*some_texts(4000, words=8), *["insultword " + "w1 " * 20_000] * 20]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") >= 4000).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels)
+    learnt = {r.doc_id for r in model.trained_on.collect()}
+    assert 0.75 * 4000 < sum(i < 4000 for i in learnt) < 0.85 * 4000 and 3000 < len(learnt)
+    assert 10 <= sum(i >= 4000 for i in learnt) < 20
+
+
 def test_thresholds_come_from_all_labels_outside_the_training_sample(spark):
     good, bad = some_texts(200, words=40), [f"{t} insultword" for t in some_texts(200, seed=9, words=40)]
     docs, labels = labelled(spark, good, bad, toxic=1)
